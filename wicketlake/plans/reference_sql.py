@@ -1,0 +1,68 @@
+"""Reference SQL (DuckDB dialect) for the KPI and report queries.
+
+Each statement reads the flat tables under their own names
+(``cricket_matches``, ``deliveries``) and states what the same-named query
+returns.  Tests run them in DuckDB and compare with the Spark results.
+"""
+
+from __future__ import annotations
+
+import re
+
+from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
+
+_SLICER = ", ".join(f"'{s}'" for s in dashboard.DEFAULT_SLICER_SEASONS)
+
+
+def season_sliced(sql: str, seasons_list: str = _SLICER) -> str:
+    """Rewrite ``sql`` to read only the picked seasons' matches and their balls."""
+    picked_m = f"(SELECT * FROM cricket_matches WHERE season IN ({seasons_list}))"
+    picked_d = (
+        "(SELECT * FROM deliveries WHERE match_id IN "
+        f"(SELECT match_id FROM cricket_matches WHERE season IN ({seasons_list})))"
+    )
+    table = {"cricket_matches": picked_m, "deliveries": picked_d}
+    return re.sub(r"\b(cricket_matches|deliveries)\b", lambda mt: table[mt.group(1)], sql)
+
+
+KPI_SQL: dict[str, str] = {
+    "team_performance": teams.TEAM_PERFORMANCE_SQL,
+    "toss_impact": teams.TOSS_IMPACT_SQL,
+    "team_performance_per_season": teams.TEAM_PERFORMANCE_PER_SEASON_SQL,
+    "toss_impact_per_season": teams.TOSS_IMPACT_PER_SEASON_SQL,
+    "orange_cap": players.ORANGE_CAP_SQL,
+    "purple_cap": players.PURPLE_CAP_SQL,
+    "orange_cap_by_season": players.ORANGE_CAP_BY_SEASON_SQL,
+    "purple_cap_by_season": players.PURPLE_CAP_BY_SEASON_SQL,
+    "venue_insights": venues.VENUE_INSIGHTS_SQL,
+    "season_trends": seasons.SEASON_TRENDS_SQL,
+    "finals_summary": finals.FINALS_SUMMARY_SQL,
+    "champion_league_positions": finals.CHAMPION_LEAGUE_POSITIONS_SQL,
+    "finals_target_analysis": finals.FINALS_TARGET_ANALYSIS_SQL,
+    "highest_powerplay_scores": phases.HIGHEST_POWERPLAY_SCORES_SQL,
+    "powerplay_batting_stats": phases.POWERPLAY_BATTING_STATS_SQL,
+    "powerplay_bowling_stats": phases.POWERPLAY_BOWLING_STATS_SQL,
+    "death_overs_batting_stats": phases.DEATH_OVERS_BATTING_STATS_SQL,
+    "death_overs_bowling_stats": phases.DEATH_OVERS_BOWLING_STATS_SQL,
+    "largest_wins_by_runs": margins.LARGEST_WINS_BY_RUNS_SQL,
+    "largest_wins_by_wickets": margins.LARGEST_WINS_BY_WICKETS_SQL,
+    "close_finishes": margins.CLOSE_FINISHES_SQL,
+}
+
+REPORT_SQL: dict[str, str] = {
+    "tournament_totals": dashboard.tournament_totals_sql(KPI_SQL["season_trends"]),
+    "toss_outcome_split": dashboard.toss_outcome_split_sql(KPI_SQL["toss_impact"]),
+    "search_orange_cap": dashboard.search_sql(KPI_SQL["orange_cap"], "batter", "kan"),
+    "search_purple_cap": dashboard.search_sql(KPI_SQL["purple_cap"], "bowler", "DOR"),
+    "batting_quadrants": dashboard.batting_quadrants_sql(KPI_SQL["orange_cap"]),
+    "venue_bias": dashboard.venue_bias_sql(KPI_SQL["venue_insights"]),
+    "top_venues": dashboard.top_venues_sql(KPI_SQL["venue_insights"]),
+    "season_sliced_team_performance": season_sliced(KPI_SQL["team_performance"]),
+    "season_sliced_toss_impact": season_sliced(KPI_SQL["toss_impact"]),
+    "season_sliced_tournament_totals": dashboard.tournament_totals_sql(
+        KPI_SQL["season_trends"], f"season IN ({_SLICER})"
+    ),
+    "season_sliced_orange_cap": season_sliced(KPI_SQL["orange_cap"]),
+    "season_sliced_purple_cap": season_sliced(KPI_SQL["purple_cap"]),
+    "season_sliced_venue_insights": season_sliced(KPI_SQL["venue_insights"]),
+}
