@@ -1,0 +1,51 @@
+"""KPI and report queries against their reference SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from wicketlake import jobs
+from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL
+
+TABLES = ("cricket_matches", "deliveries")
+ALL_SQL = {**KPI_SQL, **REPORT_SQL}
+# Queries whose result order is part of their definition.
+ORDERED = {
+    "team_performance", "orange_cap", "purple_cap", "season_trends", "finals_summary",
+    "orange_cap_by_season", "purple_cap_by_season", "powerplay_batting_stats",
+    "powerplay_bowling_stats", "death_overs_batting_stats", "death_overs_bowling_stats",
+    "largest_wins_by_runs", "largest_wins_by_wickets", "close_finishes", "top_venues",
+}
+
+
+def _rows(rows):
+    return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    cons = {}
+    for folder in ("sf0.01", "odd"):
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for t in TABLES:
+            path = os.path.join(data_root, folder, f"{t}.parquet")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        cons[folder] = con
+    return cons
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
+def test_query_matches_reference_sql(spark, data_root, duck, folder, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, folder))
+    got = _rows(df.collect())
+    rel = duck[folder].sql(ALL_SQL[name])
+    want = _rows(rel.fetchall())
+    assert df.columns == [c[0] for c in rel.description]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    if name in ORDERED:
+        assert got == want

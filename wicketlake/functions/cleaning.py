@@ -86,4 +86,4 @@ def whole_number(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """DATE of a strict ``YYYY-MM-DD`` text, NULL when malformed (month 13...)."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # Every path of a match document that the tables read.  ``season`` and
 # ``match_number`` are strings so that JSON text and numbers both parse;
 # ``extras`` and ``outcome.by`` are maps because their key order or key set
@@ -29,7 +27,7 @@ innings array<struct<
 _corrupt string
 """
 
-MATCH_DOCUMENT_SCHEMA: StructType = StructType.fromDDL(" ".join(MATCH_DOCUMENT_DDL.split()))
+MATCH_DOCUMENT_SCHEMA: str = " ".join(MATCH_DOCUMENT_DDL.split())
 
 MATCHES_DDL = (
     "match_id bigint, season string, date date, team1 string, team2 string, "
@@ -46,8 +44,8 @@ DELIVERIES_DDL = (
     "extra_type string"
 )
 
-MATCH_COLUMNS = [f.name for f in StructType.fromDDL(MATCHES_DDL).fields]
-DELIVERY_COLUMNS = [f.name for f in StructType.fromDDL(DELIVERIES_DDL).fields]
+MATCH_COLUMNS = [part.split()[0] for part in MATCHES_DDL.split(", ")]
+DELIVERY_COLUMNS = [part.split()[0] for part in DELIVERIES_DDL.split(", ")]
 
 # Width limits (in characters) of the warehouse string columns.  Columns not
 # listed here are limited to DEFAULT_WIDTH.
