@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
-from wicketlake.sources.tables import read_table
+from wicketlake.sources import landing, rawstore
+from wicketlake.sources.tables import new_run_folder, read_table
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,3 +163,42 @@ def season_sliced_purple_cap(spark, folder):
 
 def season_sliced_venue_insights(spark, folder):
     return dashboard.season_sliced_venue_insights(_matches(spark, folder), _deliveries(spark, folder))
+
+
+# Landing folder and raw store.  ``match_files`` stands for the landing
+# folder and ``raw_docs`` for the store before the run.
+def _files(spark, folder):
+    return read_table(spark, folder, "match_files")
+
+
+def read_match_files(spark, folder):
+    return landing.read_match_files(_files(spark, folder))
+
+
+def assign_match_ids(spark, folder):
+    return landing.assign_match_ids(_files(spark, folder))
+
+
+def ingest_rejects(spark, folder):
+    return landing.ingest_rejects(_files(spark, folder))
+
+
+def ingest_id_conflicts(spark, folder):
+    return landing.ingest_id_conflicts(_files(spark, folder))
+
+
+def _ingest(spark, folder):
+    return rawstore.ingest_match_files(
+        spark,
+        _files(spark, folder),
+        new_run_folder(spark, "raw_store"),
+        initial_store=read_table(spark, folder, "raw_docs"),
+    )
+
+
+def ingest_match_files(spark, folder):
+    return _ingest(spark, folder).store.select("match_id", "source_file", "doc")
+
+
+def ingest_audit(spark, folder):
+    return _ingest(spark, folder).audit
