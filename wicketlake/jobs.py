@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
-from wicketlake.sources import landing, rawstore
+from wicketlake.operators import build, constraints, documents, maintenance
+from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues, views
+from wicketlake.sources import landing, rawstore, refresh, warehouse
 from wicketlake.sources.tables import new_run_folder, read_table
 
 
@@ -202,3 +203,94 @@ def ingest_match_files(spark, folder):
 
 def ingest_audit(spark, folder):
     return _ingest(spark, folder).audit
+
+
+# Stored documents to warehouse tables.
+def _raw(spark, folder):
+    return read_table(spark, folder, "raw_docs")
+
+
+def parse_rejects(spark, folder):
+    return documents.parse_rejects(_raw(spark, folder))
+
+
+def build_matches(spark, folder):
+    return build.build_matches(documents.loadable_documents(_raw(spark, folder)))
+
+
+def build_deliveries(spark, folder):
+    return build.build_deliveries(documents.loadable_documents(_raw(spark, folder)))
+
+
+def build_warehouse(spark, folder):
+    return warehouse.build_warehouse(spark, _raw(spark, folder), new_run_folder(spark, "warehouse"))
+
+
+def season_trends_from_raw_docs(spark, folder):
+    docs = documents.loadable_documents(_raw(spark, folder))
+    return seasons.season_trends(build.build_matches(docs), build.deliveries_without_ids(docs))
+
+
+def team_performance_from_raw_docs(spark, folder):
+    docs = documents.loadable_documents(_raw(spark, folder))
+    return teams.team_performance(build.build_matches(docs))
+
+
+# Checks and maintenance of the flat tables.
+def warehouse_constraint_check(spark, folder):
+    return constraints.warehouse_constraint_check(_matches(spark, folder), _deliveries(spark, folder))
+
+
+def quarantine_violations(spark, folder):
+    m, d = _matches(spark, folder), _deliveries(spark, folder)
+    violations = constraints.quarantine_violations(m, d).checkpoint()
+    out = new_run_folder(spark, "quarantine")
+    for name, df, key in (("cricket_matches", m, "match_id"), ("deliveries", d, "delivery_id")):
+        clean, flagged = constraints.split_quarantine(df, key, violations, name)
+        clean.write.parquet(f"{out}/clean/{name}")
+        flagged.write.parquet(f"{out}/quarantined/{name}")
+    return violations
+
+
+def delete_matches(spark, folder):
+    m, d = _matches(spark, folder), _deliveries(spark, folder)
+    kept_m, kept_d, report = maintenance.delete_matches(m, d, read_table(spark, folder, "match_deletions"))
+    warehouse.seed_warehouse(spark, new_run_folder(spark, "deleted"), kept_m, kept_d)
+    return report
+
+
+def load_counts(spark, folder):
+    return maintenance.load_counts(
+        [("cricket_matches", _matches(spark, folder)), ("deliveries", _deliveries(spark, folder))]
+    )
+
+
+def normalize_match_teams(spark, folder):
+    return maintenance.normalize_match_teams(_matches(spark, folder))
+
+
+def impute_match_cities(spark, folder):
+    return maintenance.impute_match_cities(_matches(spark, folder))
+
+
+def publish_kpi_views(spark, folder):
+    return views.publish_kpi_views(
+        spark, _matches(spark, folder), _deliveries(spark, folder), new_run_folder(spark, "views")
+    )
+
+
+def refresh_from_files(spark, folder):
+    return refresh.refresh_from_files(
+        spark,
+        _files(spark, folder),
+        new_run_folder(spark, "raw_store"),
+        new_run_folder(spark, "warehouse"),
+        initial_store=_raw(spark, folder),
+    )
+
+
+def upsert_warehouse_from_files(spark, folder):
+    raw = _raw(spark, folder)
+    root = new_run_folder(spark, "warehouse")
+    warehouse.build_warehouse(spark, raw, root)
+    return refresh.upsert_warehouse_from_files(spark, _files(spark, folder), raw, root)
