@@ -1,4 +1,4 @@
-"""KPI and report queries against their reference SQL run in DuckDB."""
+"""Queries with reference SQL, compared with that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from wicketlake import jobs
-from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL
+from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL, TABLE_SQL
 
-TABLES = ("cricket_matches", "deliveries")
-ALL_SQL = {**KPI_SQL, **REPORT_SQL}
+TABLES = ("cricket_matches", "deliveries", "match_files", "match_deletions")
+ALL_SQL = {**KPI_SQL, **REPORT_SQL, **TABLE_SQL}
 # Queries whose result order is part of their definition.
 ORDERED = {
     "team_performance", "orange_cap", "purple_cap", "season_trends", "finals_summary",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 
+from wicketlake.operators import constraints, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
+from wicketlake.sources import landing
 
 _SLICER = ", ".join(f"'{s}'" for s in dashboard.DEFAULT_SLICER_SEASONS)
 
@@ -66,3 +68,17 @@ REPORT_SQL: dict[str, str] = {
     "season_sliced_purple_cap": season_sliced(KPI_SQL["purple_cap"]),
     "season_sliced_venue_insights": season_sliced(KPI_SQL["venue_insights"]),
 }
+
+# Checks and maintenance of the flat tables, and the landing-folder listing.
+TABLE_SQL: dict[str, str] = {
+    "load_counts": maintenance.LOAD_COUNTS_SQL,
+    "normalize_match_teams": maintenance.NORMALIZE_MATCH_TEAMS_SQL,
+    "impute_match_cities": maintenance.IMPUTE_MATCH_CITIES_SQL,
+    "delete_matches": maintenance.DELETE_MATCHES_SQL,
+    "warehouse_constraint_check": constraints.WAREHOUSE_CONSTRAINT_CHECK_SQL,
+    "quarantine_violations": constraints.QUARANTINE_VIOLATIONS_SQL,
+    "read_match_files": landing.READ_MATCH_FILES_SQL,
+    "assign_match_ids": landing.ASSIGN_MATCH_IDS_SQL,
+    "ingest_rejects": landing.INGEST_REJECTS_SQL,
+    "ingest_id_conflicts": landing.INGEST_ID_CONFLICTS_SQL,
+}
