@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketlake.operators import build, constraints, documents, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues, views
 from wicketlake.sources import landing, rawstore, refresh, warehouse
-from wicketlake.sources.tables import new_run_folder, read_table
+from wicketlake.sources.tables import new_run_folder, read_table, table_path
+from wicketlake.streaming import files as stream_files
+from wicketlake.streaming import ingest as streaming_ingest
+from wicketlake.streaming import trends as streaming_trends
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,3 +297,25 @@ def upsert_warehouse_from_files(spark, folder):
     root = new_run_folder(spark, "warehouse")
     warehouse.build_warehouse(spark, raw, root)
     return refresh.upsert_warehouse_from_files(spark, _files(spark, folder), raw, root)
+
+
+# Streams.  Each reads its input table as a stream of files and processes
+# everything available; state and checkpoints live in a fresh run folder.
+def stream_season_trends(spark, folder):
+    stream = streaming_trends.SeasonTrendsStream(spark, new_run_folder(spark, "season_trends_stream"))
+    stream.process_available(stream_files.parquet_stream(spark, table_path(folder, "deliveries")))
+    return stream.result(_matches(spark, folder))
+
+
+def stream_ingest_match_files(spark, folder):
+    store = streaming_ingest.StreamingRawStore(spark, new_run_folder(spark, "raw_store_stream"))
+    store.start_from(_raw(spark, folder))
+    store.process_available(stream_files.parquet_stream(spark, table_path(folder, "match_files")))
+    return store.current().select("match_id", "source_file", "doc")
+
+
+def stream_refresh_warehouse(spark, folder):
+    wh = streaming_ingest.StreamingWarehouse(spark, new_run_folder(spark, "warehouse_stream"))
+    wh.start_from(_raw(spark, folder))
+    wh.process_available(stream_files.parquet_stream(spark, table_path(folder, "match_files")))
+    return maintenance.load_counts([("matches", wh.matches()), ("deliveries", wh.deliveries())])
