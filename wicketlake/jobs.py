@@ -76,6 +76,10 @@ def champion_league_positions(spark, folder):
     return finals.champion_league_positions(_matches(spark, folder))
 
 
+def league_table(spark, folder):
+    return finals.league_table(_matches(spark, folder))
+
+
 def finals_target_analysis(spark, folder):
     return finals.finals_target_analysis(_matches(spark, folder), _deliveries(spark, folder))
 

@@ -40,6 +40,7 @@ KPI_SQL: dict[str, str] = {
     "season_trends": seasons.SEASON_TRENDS_SQL,
     "finals_summary": finals.FINALS_SUMMARY_SQL,
     "champion_league_positions": finals.CHAMPION_LEAGUE_POSITIONS_SQL,
+    "league_table": finals.LEAGUE_TABLE_SQL,
     "finals_target_analysis": finals.FINALS_TARGET_ANALYSIS_SQL,
     "highest_powerplay_scores": phases.HIGHEST_POWERPLAY_SCORES_SQL,
     "powerplay_batting_stats": phases.POWERPLAY_BATTING_STATS_SQL,
