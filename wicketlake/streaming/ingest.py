@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.functions.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
-from wicketlake.operators.build import build_deliveries, build_matches, flatten_deliveries
-from wicketlake.operators.documents import loadable_documents, parse_documents
-from wicketlake.operators.ids import dense_offsets
+from wicketlake.operators.build import assign_delivery_ids, build_deliveries, build_matches, flatten_deliveries
+from wicketlake.operators.documents import loadable_documents
 from wicketlake.sources import landing
 from wicketlake.streaming.files import batch_folder, run_available
 
@@ -123,19 +122,14 @@ class StreamingWarehouse:
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         winners = self.store._write_batch(files, batch_id)
-        parsed = parse_documents(winners.select("match_id", "path", "modified_at", "doc"))
-        docs = parsed.filter(F.col("reject").isNull()).drop("reject").checkpoint()
+        docs = loadable_documents(winners.select("match_id", "path", "modified_at", "doc")).checkpoint()
         rank = _rank(F.col("modified_at"), F.col("path")).alias("rank")
         matches = build_matches(docs).join(docs.select("match_id", rank), "match_id")
         matches.write.mode("overwrite").parquet(batch_folder(self.log_m, batch_id))
-        flat = flatten_deliveries(docs)
-        counts = flat.groupBy("match_id").agg(F.count(F.lit(1)).alias("n"))
-        offsets = dense_offsets(counts, "match_id", "n", int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         base_id = self._max_delivery_id(batch_id)
-        balls = flat.join(offsets.select("match_id", "offset"), "match_id").select(
-            (base_id + F.col("offset") + F.col("ball_index") + 1).alias("delivery_id"),
-            *[c for c in DELIVERY_COLUMNS if c != "delivery_id"],
-        ).join(docs.select("match_id", rank), "match_id")
+        balls = assign_delivery_ids(flatten_deliveries(docs), start=base_id).join(
+            docs.select("match_id", rank), "match_id"
+        )
         balls.write.mode("overwrite").parquet(batch_folder(self.log_d, batch_id))
 
     def process_available(self, files: DataFrame) -> None:
