@@ -253,9 +253,8 @@ def quarantine_violations(spark, folder):
     violations = constraints.quarantine_violations(m, d).checkpoint()
     out = new_run_folder(spark, "quarantine")
     for name, df, key in (("cricket_matches", m, "match_id"), ("deliveries", d, "delivery_id")):
-        clean, flagged = constraints.split_quarantine(df, key, violations, name)
-        clean.write.parquet(f"{out}/clean/{name}")
-        flagged.write.parquet(f"{out}/quarantined/{name}")
+        marked = constraints.mark_quarantine(df, key, violations, name)
+        marked.write.partitionBy("status").parquet(f"{out}/{name}")
     return violations
 
 
