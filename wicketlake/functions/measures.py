@@ -106,12 +106,12 @@ def league_points(team: Column | str, winner: Column | str, result: Column | str
 
 
 def desc_nulls_first(c: str) -> Column:
-    """Descending sort key that places NULL first, like PostgreSQL."""
+    """Descending sort key that places NULL first (the reports' order)."""
     return F.col(c).desc_nulls_first()
 
 
 def asc_nulls_last(c: str) -> Column:
-    """Ascending sort key that places NULL last, like PostgreSQL."""
+    """Ascending sort key that places NULL last (the reports' order)."""
     return F.col(c).asc_nulls_last()
 
 
