@@ -10,7 +10,7 @@ import pytest
 from wicketlake import jobs
 from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL, TABLE_SQL
 
-TABLES = ("cricket_matches", "deliveries", "match_files", "match_deletions")
+TABLES = ("cricket_matches", "deliveries", "match_files", "match_deletions", "raw_docs")
 ALL_SQL = {**KPI_SQL, **REPORT_SQL, **TABLE_SQL}
 # Queries whose result order is part of their definition.
 ORDERED = {

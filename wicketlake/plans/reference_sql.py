@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from wicketlake.operators import constraints, maintenance
+from wicketlake.operators import build, constraints, documents, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
 from wicketlake.sources import landing
 
@@ -82,4 +82,9 @@ TABLE_SQL: dict[str, str] = {
     "assign_match_ids": landing.ASSIGN_MATCH_IDS_SQL,
     "ingest_rejects": landing.INGEST_REJECTS_SQL,
     "ingest_id_conflicts": landing.INGEST_ID_CONFLICTS_SQL,
+    "parse_rejects": documents.PARSE_REJECTS_SQL,
+    "build_matches": build.BUILD_MATCHES_SQL,
+    "team_performance_from_raw_docs": re.sub(
+        r"\bcricket_matches\b", f"({build.BUILD_MATCHES_SQL})", KPI_SQL["team_performance"]
+    ),
 }
