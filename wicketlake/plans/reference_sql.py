@@ -84,6 +84,12 @@ TABLE_SQL: dict[str, str] = {
     "ingest_id_conflicts": landing.INGEST_ID_CONFLICTS_SQL,
     "parse_rejects": documents.PARSE_REJECTS_SQL,
     "build_matches": build.BUILD_MATCHES_SQL,
+    "build_deliveries": build.BUILD_DELIVERIES_SQL,
+    "season_trends_from_raw_docs": re.sub(
+        r"\b(cricket_matches|deliveries)\b",
+        lambda t: f"({build.BUILD_MATCHES_SQL})" if t.group(1) == "cricket_matches" else f"({build.BUILD_DELIVERIES_SQL})",
+        KPI_SQL["season_trends"],
+    ),
     "team_performance_from_raw_docs": re.sub(
         r"\bcricket_matches\b", f"({build.BUILD_MATCHES_SQL})", KPI_SQL["team_performance"]
     ),
