@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from wicketlake import jobs
-from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL, TABLE_SQL
+from wicketlake.plans.reference_sql import KPI_SQL, REPORT_SQL, TABLE_SQL, WRITE_SQL
 
 TABLES = ("cricket_matches", "deliveries", "match_files", "match_deletions", "raw_docs")
 ALL_SQL = {**KPI_SQL, **REPORT_SQL, **TABLE_SQL}
@@ -49,3 +49,12 @@ def test_query_matches_reference_sql(spark, data_root, duck, folder, name):
     assert sorted(map(repr, got)) == sorted(map(repr, want))
     if name in ORDERED:
         assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(WRITE_SQL))
+def test_writing_job_returns_what_its_sql_states(spark, data_root, duck, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
+    got = _rows(df.collect())
+    rel = duck["sf0.01"].sql(WRITE_SQL[name])
+    assert df.columns == [c[0] for c in rel.description]
+    assert sorted(map(repr, got)) == sorted(map(repr, _rows(rel.fetchall())))

@@ -11,7 +11,7 @@ import re
 
 from wicketlake.operators import build, constraints, documents, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues
-from wicketlake.sources import landing
+from wicketlake.sources import landing, refresh
 
 _SLICER = ", ".join(f"'{s}'" for s in dashboard.DEFAULT_SLICER_SEASONS)
 
@@ -94,3 +94,26 @@ TABLE_SQL: dict[str, str] = {
         r"\bcricket_matches\b", f"({build.BUILD_MATCHES_SQL})", KPI_SQL["team_performance"]
     ),
 }
+
+def _publish_views_sql() -> str:
+    from wicketlake.plans.views import KPI_VIEWS
+
+    parts = [
+        f"SELECT 'vw_{name}' AS view_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({KPI_SQL[name]}) v"
+        for name in KPI_VIEWS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Jobs that write tables, stated by what they return.
+WRITE_SQL: dict[str, str] = {
+    "build_warehouse": (
+        f"SELECT 'matches' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({build.BUILD_MATCHES_SQL}) m "
+        f"UNION ALL SELECT 'deliveries', CAST(COUNT(*) AS BIGINT) FROM ({build.BUILD_DELIVERIES_SQL}) d"
+    ),
+    "publish_kpi_views": _publish_views_sql(),
+    "stream_season_trends": KPI_SQL["season_trends"],
+    "refresh_from_files": refresh.REFRESH_FROM_FILES_SQL,
+    "stream_refresh_warehouse": refresh.REFRESH_FROM_FILES_SQL,
+    "upsert_warehouse_from_files": refresh.UPSERT_WAREHOUSE_FROM_FILES_SQL,
+}
