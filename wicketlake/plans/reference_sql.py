@@ -116,4 +116,5 @@ WRITE_SQL: dict[str, str] = {
     "refresh_from_files": refresh.REFRESH_FROM_FILES_SQL,
     "stream_refresh_warehouse": refresh.REFRESH_FROM_FILES_SQL,
     "upsert_warehouse_from_files": refresh.UPSERT_WAREHOUSE_FROM_FILES_SQL,
+    "ingest_audit": refresh.INGEST_AUDIT_SQL,
 }
