@@ -56,6 +56,7 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001, scratch_dir):
     store = StreamingRawStore(spark, os.path.join(scratch_dir, "store"))
     store.start_from(raw)
     store.process_available(parquet_stream(spark, landing, max_files_per_trigger=1))
+    assert store.compact() is not None
     store.process_available(parquet_stream(spark, landing))  # a restart with nothing new
     got = {r.match_id: (r.source_file, json.loads(r.doc)) for r in store.current().collect()}
     batch = rawstore.ingest_match_files(spark, files, os.path.join(scratch_dir, "b"), initial_store=raw)
@@ -68,10 +69,19 @@ def test_stream_refresh_matches_batch_refresh(spark, sf001, scratch_dir):
     raw = spark.read.parquet(f"{sf001}/raw_docs.parquet")
     landing = os.path.join(scratch_dir, "files")
     os.makedirs(landing)
-    _write_parts(files, landing, [F.col("path") < "65", F.col("path") >= "65"])
+    _write_parts(files, landing, [F.col("path") < "65"])
     wh = StreamingWarehouse(spark, os.path.join(scratch_dir, "wh"))
     wh.start_from(raw)
     wh.process_available(parquet_stream(spark, landing, max_files_per_trigger=1))
+    wh.compact()
+    # Files landing after the snapshot go through the logs on top of it.
+    later = os.path.join(scratch_dir, "later")
+    os.makedirs(later)
+    _write_parts(files, later, [F.col("path") >= "65"])
+    for f in os.listdir(later):
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(later, f), os.path.join(landing, "later-" + f))
+    wh.process_available(parquet_stream(spark, landing, max_files_per_trigger=1))
     got = load_counts([("matches", wh.matches()), ("deliveries", wh.deliveries())])
     want = refresh.refresh_from_files(
         spark, files, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "w"), initial_store=raw

@@ -12,12 +12,14 @@ The warehouse follows the same pattern: each batch writes the match and
 delivery rows built from its loadable winning documents, tagged with the
 document's rank; the current tables keep, per match id, only the rows of the
 highest-ranked loadable document (or the base rows when there is none).
+
+``compact()`` writes a snapshot of the current state up to the last
+processed batch; later reads start from the snapshot and read only the
+logs of later batches, so read cost does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,53 +29,107 @@ from wicketlake.operators.documents import loadable_documents
 from wicketlake.sources import landing
 from wicketlake.streaming.files import batch_folder, run_available
 
-# Rank of documents that were in the store before the stream started.
-BASE_RANK_TIME = datetime.datetime(1, 1, 1)
-
 
 def _rank(ts: F.Column, path: F.Column) -> F.Column:
-    return F.struct(ts.alias("modified_at"), path.alias("path"))
+    """Rank of a landing file's entry: later (modified_at, path) ranks higher."""
+    return F.struct(F.lit(True).alias("from_file"), ts.alias("modified_at"), path.alias("path"))
 
 
-class StreamingRawStore:
-    """The raw store fed by a stream of landing files, under ``root``."""
+def _base_rank() -> F.Column:
+    """Rank of entries present before the stream started: below every file."""
+    return F.struct(
+        F.lit(False).alias("from_file"),
+        F.lit(0).cast("timestamp").alias("modified_at"),
+        F.lit("").alias("path"),
+    )
+
+
+class _RankedLog:
+    """Rows with a ``rank``: a base, per-batch logs, and compacted snapshots.
+
+    The live rows are those of the newest committed snapshot plus the logs
+    of later batches, or the base plus every log before any snapshot.  A
+    snapshot only adds a folder; nothing written earlier is removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = f"{self.root}/base"
         self.log = f"{self.root}/log"
+        self.snapshots = f"{self.root}/snapshots"
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        if not self.exists(folder):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+    def logged_batches(self) -> list[int]:
+        return self._numbered(self.log, "batch")
+
+    def snapshot(self) -> int | None:
+        """Batch id covered by the newest committed snapshot, or None."""
+        done = [
+            b for b in self._numbered(self.snapshots, "upto")
+            if self.exists(f"{self.snapshots}/upto={b:012d}/_committed")
+        ]
+        return done[-1] if done else None
+
+    def write_base(self, rows: DataFrame) -> None:
+        if not self.exists(self.base):
+            rows.write.parquet(self.base)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(batch_folder(self.log, batch_id))
+
+    def rows(self, columns: list[str], before: int | None = None) -> DataFrame:
+        """Live rows (``columns`` plus rank); with ``before``, only logs of earlier batches."""
+        upto = self.snapshot()
+        if upto is None:
+            out = self.spark.read.parquet(self.base).select(*columns, _base_rank().alias("rank"))
+            after = -1
+        else:
+            out = self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}").select(*columns, "rank")
+            after = upto
+        if self.logged_batches():
+            log = self.spark.read.parquet(self.log).filter(F.col("batch") > after)
+            if before is not None:
+                log = log.filter(F.col("batch") < before)
+            out = out.unionByName(log.select(*columns, "rank"))
+        return out
+
+    def write_snapshot(self, rows: DataFrame, upto: int) -> None:
+        folder = f"{self.snapshots}/upto={upto:012d}"
+        rows.write.mode("overwrite").parquet(folder)
+        self._fs.create(self._path(f"{folder}/_committed"), True).close()
+
+
+class StreamingRawStore:
+    """The raw store fed by a stream of landing files, under ``root``."""
+
+    COLUMNS = ["match_id", "source_file", "doc"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.entries = _RankedLog(spark, f"{self.root}/docs")
         self.rejects = f"{self.root}/rejects"
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def start_from(self, store: DataFrame) -> None:
         """Write the store as it is when the stream starts (once)."""
-        if not self._exists(self.base):
-            store.select("match_id", "source_file", "doc").write.parquet(self.base)
-
-    def _entries(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base).select(
-            "match_id",
-            _rank(F.lit(BASE_RANK_TIME).cast("timestamp"), F.lit("")).alias("rank"),
-            "source_file",
-            "doc",
-        )
-        if not self._exists(self.log):
-            return base
-        log = self.spark.read.parquet(self.log).select(
-            "match_id", _rank(F.col("modified_at"), F.col("path")).alias("rank"),
-            F.col("path").alias("source_file"), "doc",
-        )
-        return base.unionByName(log)
+        self.entries.write_base(store.select(*self.COLUMNS))
 
     def current(self) -> DataFrame:
         """One row per id: match_id, source_file, doc, rank of the current document."""
-        best = self._entries().groupBy("match_id").agg(
+        best = self.entries.rows(self.COLUMNS).groupBy("match_id").agg(
             F.max(F.struct("rank", "source_file", "doc")).alias("b")
         )
         return best.select("match_id", "b.source_file", "b.doc", "b.rank")
@@ -83,14 +139,34 @@ class StreamingRawStore:
         classified.filter(F.col("reason").isNotNull()).select("path", "modified_at", "reason").write.mode(
             "overwrite"
         ).parquet(batch_folder(self.rejects, batch_id))
-        winners = landing.winning_files(landing.accepted_files(classified))
-        winners.write.mode("overwrite").parquet(batch_folder(self.log, batch_id))
+        winners = landing.winning_files(landing.accepted_files(classified)).checkpoint()
+        self.entries.write_batch(
+            winners.select(
+                "match_id",
+                F.col("path").alias("source_file"),
+                "doc",
+                _rank(F.col("modified_at"), F.col("path")).alias("rank"),
+            ),
+            batch_id,
+        )
         return winners
 
     def process_available(self, files: DataFrame) -> None:
         """Ingest every landing file available now, then stop."""
         run_available(files.writeStream.foreachBatch(self._write_batch), self.checkpoint)
 
+    def compact(self) -> int | None:
+        """Snapshot the current store up to the last processed batch.
+
+        Later reads start from the snapshot and skip the logs it covers.
+        Run it between stream runs.  Returns the covered batch id.
+        """
+        batches = self.entries.logged_batches()
+        if not batches:
+            return None
+        self.entries.write_snapshot(self.current(), batches[-1])
+        return batches[-1]
+
 
 class StreamingWarehouse:
     """Matches and deliveries kept current from a stream of landing files."""
@@ -99,38 +175,30 @@ class StreamingWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = StreamingRawStore(spark, f"{self.root}/raw")
-        self.base_m = f"{self.root}/base/matches"
-        self.base_d = f"{self.root}/base/deliveries"
-        self.log_m = f"{self.root}/log/matches"
-        self.log_d = f"{self.root}/log/deliveries"
+        self.match_rows = _RankedLog(spark, f"{self.root}/matches")
+        self.ball_rows = _RankedLog(spark, f"{self.root}/deliveries")
         self.checkpoint = f"{self.root}/checkpoint"
 
     def start_from(self, raw: DataFrame) -> None:
         """Store ``raw`` and build the starting tables from it (once)."""
         self.store.start_from(raw)
-        if not self.store._exists(self.base_d):
+        if not self.ball_rows.exists(self.ball_rows.base):
             docs = loadable_documents(raw.select("match_id", "doc"))
-            build_matches(docs).write.parquet(self.base_m)
-            build_deliveries(docs).write.parquet(self.base_d)
-
-    def _max_delivery_id(self, batch_id: int) -> F.Column:
-        ids = self.spark.read.parquet(self.base_d).select("delivery_id")
-        if self.store._exists(self.log_d):
-            earlier = self.spark.read.parquet(self.log_d).filter(F.col("batch") < batch_id)
-            ids = ids.unionByName(earlier.select("delivery_id"))
+            self.match_rows.write_base(build_matches(docs))
+            self.ball_rows.write_base(build_deliveries(docs))
+
+    def _max_delivery_id(self, batch_id: int):
+        ids = self.ball_rows.rows(["delivery_id"], before=batch_id)
         return ids.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).scalar()
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         winners = self.store._write_batch(files, batch_id)
         docs = loadable_documents(winners.select("match_id", "path", "modified_at", "doc")).checkpoint()
-        rank = _rank(F.col("modified_at"), F.col("path")).alias("rank")
-        matches = build_matches(docs).join(docs.select("match_id", rank), "match_id")
-        matches.write.mode("overwrite").parquet(batch_folder(self.log_m, batch_id))
+        rank = docs.select("match_id", _rank(F.col("modified_at"), F.col("path")).alias("rank"))
+        self.match_rows.write_batch(build_matches(docs).join(rank, "match_id"), batch_id)
         base_id = self._max_delivery_id(batch_id)
-        balls = assign_delivery_ids(flatten_deliveries(docs), start=base_id).join(
-            docs.select("match_id", rank), "match_id"
-        )
-        balls.write.mode("overwrite").parquet(batch_folder(self.log_d, batch_id))
+        balls = assign_delivery_ids(flatten_deliveries(docs), start=base_id).join(rank, "match_id")
+        self.ball_rows.write_batch(balls, batch_id)
 
     def process_available(self, files: DataFrame) -> None:
         """Apply every landing file available now, then stop."""
@@ -138,24 +206,24 @@ class StreamingWarehouse:
 
     def _latest(self) -> DataFrame:
         """Per match id, the rank of the newest loadable document (base = lowest)."""
-        base = self.spark.read.parquet(self.base_m).select(
-            "match_id", _rank(F.lit(BASE_RANK_TIME).cast("timestamp"), F.lit("")).alias("rank")
-        )
-        if self.store._exists(self.log_m):
-            base = base.unionByName(self.spark.read.parquet(self.log_m).select("match_id", "rank"))
-        return base.groupBy("match_id").agg(F.max("rank").alias("rank"))
+        return self.match_rows.rows(["match_id"]).groupBy("match_id").agg(F.max("rank").alias("rank"))
 
-    def _current(self, base_path: str, log_path: str, columns: list[str]) -> DataFrame:
-        base = self.spark.read.parquet(base_path).withColumn(
-            "rank", _rank(F.lit(BASE_RANK_TIME).cast("timestamp"), F.lit(""))
-        )
-        rows = base.select(*columns, "rank")
-        if self.store._exists(log_path):
-            rows = rows.unionByName(self.spark.read.parquet(log_path).select(*columns, "rank"))
-        return rows.join(self._latest(), ["match_id", "rank"], "left_semi").select(*columns)
+    def _current(self, log: _RankedLog, columns: list[str]) -> DataFrame:
+        return log.rows(columns).join(self._latest(), ["match_id", "rank"], "left_semi")
 
     def matches(self) -> DataFrame:
-        return self._current(self.base_m, self.log_m, MATCH_COLUMNS)
+        return self._current(self.match_rows, MATCH_COLUMNS).select(*MATCH_COLUMNS)
 
     def deliveries(self) -> DataFrame:
-        return self._current(self.base_d, self.log_d, DELIVERY_COLUMNS)
+        return self._current(self.ball_rows, DELIVERY_COLUMNS).select(*DELIVERY_COLUMNS)
+
+    def compact(self) -> int | None:
+        """Snapshot the store and both tables up to the last processed batch."""
+        batches = self.match_rows.logged_batches()
+        if not batches:
+            return None
+        upto = batches[-1]
+        self.store.compact()
+        self.match_rows.write_snapshot(self._current(self.match_rows, MATCH_COLUMNS).checkpoint(), upto)
+        self.ball_rows.write_snapshot(self._current(self.ball_rows, DELIVERY_COLUMNS).checkpoint(), upto)
+        return upto
