@@ -8,9 +8,7 @@ builds, streams) write under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wicketlake.operators import build, constraints, documents, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues, views
@@ -255,14 +253,9 @@ def quarantine_violations(spark, folder):
     violations = constraints.quarantine_violations(m, d).checkpoint()
     out = new_run_folder(spark, "quarantine")
     for name, df, key in (("cricket_matches", m, "match_id"), ("deliveries", d, "delivery_id")):
-        marked = constraints.mark_quarantine(df, key, violations, name).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clean = marked.filter(F.col("status") == "clean").select(*df.columns)
-            clean.write.parquet(f"{out}/clean/{name}")
-            flagged = marked.filter(F.col("status") == "quarantined").select(*df.columns, "rules")
-            flagged.write.parquet(f"{out}/quarantined/{name}")
-        finally:
-            marked.unpersist()
+        # One pass writes two tables: <out>/<name>/status=clean and status=quarantined.
+        marked = constraints.mark_quarantine(df, key, violations, name)
+        marked.write.partitionBy("status").parquet(f"{out}/{name}")
     return violations
 
 
