@@ -27,16 +27,34 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.json`` files directly in ``folder`` as (path, body, size_bytes, modified_at).
 
     The glob is case-sensitive and does not descend into sub-folders.
-    Spark's file sources skip zero-byte files, which the ingest would reject
-    as empty bodies anyway.
+    Spark's file sources skip zero-byte files, so those are taken from the
+    folder listing (file metadata only, as Spark itself lists files) and
+    added with an empty body, to be read and rejected like any other.
     """
     files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.json")
-    return files.select(
+    read = files.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("path"),
         F.decode("content", "UTF-8").alias("body"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = [
+        (st.getPath().getName(), st.getModificationTime())
+        for st in (fs.listStatus(root) if fs.exists(root) else [])
+        if st.isFile() and st.getLen() == 0 and st.getPath().getName().endswith(".json")
+    ]
+    if not empty:
+        return read
+    blanks = spark.createDataFrame(empty, "path string, millis long").select(
+        "path",
+        F.lit("").alias("body"),
+        F.lit(0).cast("long").alias("size_bytes"),
+        F.timestamp_millis("millis").alias("modified_at"),
+    )
+    return read.unionByName(blanks)
 
 
 def readable(files: DataFrame) -> DataFrame:
