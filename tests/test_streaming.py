@@ -36,6 +36,7 @@ def test_season_trends_stream_with_late_balls_and_restart(spark, sf001, scratch_
     _write_parts(d, landing, [F.col("delivery_id") % 5 == k for k in range(3)])
     stream = SeasonTrendsStream(spark, os.path.join(scratch_dir, "state"))
     stream.process_available(parquet_stream(spark, landing, max_files_per_trigger=2))
+    assert stream.compact() is not None
     _write_parts(d, landing + "_more", [F.col("delivery_id") % 5 == k for k in range(3, 5)])
     for f in sorted(os.listdir(landing + "_more")):
         if f.endswith(".parquet"):

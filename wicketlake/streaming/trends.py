@@ -5,6 +5,7 @@ sixes, legal balls) and written under its batch id.  Late balls simply add
 another partial for their match.  The season table is the batch season
 trends over the sum of all partials, joined with the fixed matches table,
 so it equals the batch query whatever the batching or restarts.
+``compact()`` folds the partials processed so far into a snapshot.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ class SeasonTrendsStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partials = f"{self.root}/partials"
+        self.snapshots = f"{self.root}/snapshots"
         self.checkpoint = f"{self.root}/checkpoint"
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         balls_per_match(batch).write.mode("overwrite").parquet(batch_folder(self.partials, batch_id))
@@ -32,9 +37,30 @@ class SeasonTrendsStream:
         """Run the stream of ``balls`` over everything available, then stop."""
         run_available(balls.writeStream.foreachBatch(self._write_batch), self.checkpoint)
 
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        if not self._fs.exists(self._path(folder)):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+    def _snapshot(self) -> int | None:
+        done = [
+            b for b in self._numbered(self.snapshots, "upto")
+            if self._fs.exists(self._path(f"{self.snapshots}/upto={b:012d}/_committed"))
+        ]
+        return done[-1] if done else None
+
     def per_match(self) -> DataFrame:
         """Per-match totals of every ball processed so far."""
-        parts = self.spark.read.parquet(self.partials)
+        upto = self._snapshot()
+        parts = self.spark.createDataFrame(
+            [], "match_id bigint, runs bigint, fours bigint, sixes bigint, legal_balls bigint"
+        )
+        if upto is not None:
+            parts = parts.unionByName(self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}"))
+        if self._numbered(self.partials, "batch"):
+            later = self.spark.read.parquet(self.partials).filter(F.col("batch") > (-1 if upto is None else upto))
+            parts = parts.unionByName(later.drop("batch"))
         return parts.groupBy("match_id").agg(
             F.sum("runs").alias("runs"),
             F.sum("fours").alias("fours"),
@@ -42,6 +68,17 @@ class SeasonTrendsStream:
             F.sum("legal_balls").alias("legal_balls"),
         )
 
+    def compact(self) -> int | None:
+        """Snapshot the per-match totals up to the last processed batch, so
+        later reads skip the partials it covers.  Returns the batch id."""
+        batches = self._numbered(self.partials, "batch")
+        if not batches:
+            return None
+        folder = f"{self.snapshots}/upto={batches[-1]:012d}"
+        self.per_match().write.mode("overwrite").parquet(folder)
+        self._fs.create(self._path(f"{folder}/_committed"), True).close()
+        return batches[-1]
+
     def result(self, m: DataFrame) -> DataFrame:
         """Season trends over every ball processed so far and matches ``m``."""
         return season_totals(self.per_match(), m)
