@@ -90,3 +90,21 @@ def test_stream_refresh_matches_batch_refresh(spark, sf001, scratch_dir):
     assert _rows(got) == _rows(want)
     d = wh.deliveries()
     assert d.count() == d.select("delivery_id").distinct().count()
+
+
+def test_stream_from_a_real_landing_folder(spark, scratch_dir):
+    from wicketlake.streaming.files import landing_stream
+
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(os.path.join(folder, "archive"))
+    # Made-up match files: one good, one not a JSON object, one in a sub-folder.
+    for name, body in [("7.json", '{"info": {}}'), ("8.json", "[1]"), ("archive/9.json", "{}")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    store = StreamingRawStore(spark, os.path.join(scratch_dir, "store"))
+    store.start_from(spark.createDataFrame([(1, "1.json", '{"match_id": 1}')], "match_id bigint, source_file string, doc string"))
+    store.process_available(landing_stream(spark, folder))
+    got = {r.match_id: (r.source_file, json.loads(r.doc)) for r in store.current().collect()}
+    assert got == {1: ("1.json", {"match_id": 1}), 7: ("7.json", {"info": {}, "match_id": 7})}
+    rejects = spark.read.parquet(store.rejects).collect()
+    assert [(r.path, r.reason) for r in rejects] == [("8.json", "bad_body")]
