@@ -1,189 +1,11 @@
-"""Row-at-a-time Python versions of the document rules, used only as test oracles."""
+"""A plain-Python ingest of landing files, for small inputs."""
 
 from __future__ import annotations
 
 import json
 import re
 
-ALIASES = {
-    "Kings XI Punjab": "Punjab Kings",
-    "Delhi Daredevils": "Delhi Capitals",
-    "Rising Pune Supergiants": "Rising Pune Supergiant",
-    "Royal Challengers Bangalore": "Royal Challengers Bengaluru",
-}
-CITY = [
-    (["Chinnaswamy"], "Bangalore"),
-    (["Wankhede"], "Mumbai"),
-    (["Eden Gardens"], "Kolkata"),
-    (["Feroz Shah Kotla", "Arun Jaitley"], "Delhi"),
-    (["Chidambaram", "Chepauk"], "Chennai"),
-    (["Rajiv Gandhi"], "Hyderabad"),
-    (["Punjab Cricket Association", "IS Bindra"], "Chandigarh"),
-]
 
-
-def team(name):
-    if name is None or name == "":
-        return None
-    return ALIASES.get(name, name)
-
-
-def _is_int(v):
-    return v is None or (isinstance(v, int) and not isinstance(v, bool))
-
-
-def _valid_date(s):
-    import datetime
-
-    if not isinstance(s, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
-        return False
-    try:
-        datetime.date.fromisoformat(s)
-        return True
-    except ValueError:
-        return False
-
-
-def _obj(v):
-    return v is None or isinstance(v, dict)
-
-
-def _lst(v):
-    return v is None or isinstance(v, list)
-
-
-def reject_reason(text):
-    doc = json.loads(text)
-    info = doc.get("info")
-    dates = info.get("dates") if isinstance(info, dict) else None
-    if isinstance(dates, list) and dates and dates[0] is not None and not _valid_date(dates[0]):
-        return "bad_date"
-    ok = _obj(info)
-    if isinstance(info, dict):
-        for k in ("dates", "teams", "player_of_match"):
-            ok &= _lst(info.get(k))
-        for k in ("toss", "outcome", "event"):
-            ok &= _obj(info.get(k))
-        out = info.get("outcome")
-        if isinstance(out, dict):
-            ok &= _obj(out.get("by"))
-            if isinstance(out.get("by"), dict):
-                ok &= all(_is_int(v) for v in out["by"].values())
-    inns = doc.get("innings")
-    ok &= _lst(inns)
-    for inn in inns if isinstance(inns, list) else []:
-        ok &= _obj(inn)
-        if not isinstance(inn, dict):
-            continue
-        ok &= _lst(inn.get("overs"))
-        for ov in inn.get("overs") or []:
-            ok &= _obj(ov)
-            if not isinstance(ov, dict):
-                continue
-            ok &= _is_int(ov.get("over")) and _lst(ov.get("deliveries"))
-            for x in ov.get("deliveries") or []:
-                ok &= _obj(x)
-                if not isinstance(x, dict):
-                    continue
-                ok &= _obj(x.get("runs")) and _obj(x.get("extras")) and _lst(x.get("wickets"))
-                if isinstance(x.get("runs"), dict):
-                    ok &= all(_is_int(x["runs"].get(k)) for k in ("batter", "extras", "total"))
-                if isinstance(x.get("extras"), dict):
-                    ok &= all(_is_int(v) for v in x["extras"].values())
-                for w in x.get("wickets") or []:
-                    ok &= _obj(w)
-                    if isinstance(w, dict):
-                        ok &= _lst(w.get("fielders"))
-                        for f in w.get("fielders") or []:
-                            ok &= _obj(f)
-    return None if ok else "bad_value"
-
-
-def _text(v):
-    if v is None or isinstance(v, str):
-        return v
-    return json.dumps(v)
-
-
-def match_row(match_id, text):
-    doc = json.loads(text)
-    info = doc.get("info") or {}
-    dates = info.get("dates") or []
-    first = dates[0] if dates else None
-    season = first.split("-")[0] if first else _text(info.get("season"))
-    teams = info.get("teams") or []
-    toss = info.get("toss") or {}
-    out = info.get("outcome") or {}
-    winner = team(out.get("winner"))
-    by = out.get("by") or {}
-    if "runs" in by:
-        result, margin = "runs", by["runs"]
-    elif "wickets" in by:
-        result, margin = "wickets", by["wickets"]
-    elif out.get("result") is not None:
-        result, margin = out["result"], None
-    elif winner:
-        result, margin = "normal", None
-    else:
-        result, margin = "no result", None
-    pom = info.get("player_of_match") or []
-    venue = info.get("venue")
-    city = info.get("city")
-    if (city is None or city == "") and venue:
-        city = "Unknown"
-        for needles, target in CITY:
-            if any(n in venue for n in needles):
-                city = target
-                break
-    event = info.get("event") or {}
-    mn = event.get("match_number")
-    mn_text = _text(mn)
-    number = int(mn_text.strip()) if mn_text is not None and re.fullmatch(r"\s*[+-]?[0-9]+\s*", mn_text) else None
-    import datetime
-
-    return (
-        match_id, season, datetime.date.fromisoformat(first) if first else None,
-        team(teams[0] if len(teams) > 0 else None), team(teams[1] if len(teams) > 1 else None),
-        team(toss.get("winner")), toss.get("decision"), winner, result, margin,
-        pom[0] if pom else None, venue, city, number, event.get("stage"),
-    )
-
-
-def delivery_rows(match_id, text):
-    """Rows without delivery_id, in document order."""
-    doc = json.loads(text)
-    info = doc.get("info") or {}
-    teams = info.get("teams") or []
-    t1 = team(teams[0] if len(teams) > 0 else None)
-    t2 = team(teams[1] if len(teams) > 1 else None)
-    rows = []
-    for i, inn in enumerate(doc.get("innings") or []):
-        bat = team(inn.get("team"))
-        bowl = t2 if bat == t1 else t1
-        for ov in inn.get("overs") or []:
-            for k, x in enumerate(ov.get("deliveries") or []):
-                runs = x.get("runs") or {}
-                extras = x.get("extras") or {}
-                wk = x.get("wickets") or []
-                kind = out = fielder = None
-                if wk:
-                    kind, out = wk[0].get("kind"), wk[0].get("player_out")
-                    fs = wk[0].get("fielders") or []
-                    if fs:
-                        fielder = ", ".join(f.get("name") for f in fs if f.get("name"))
-                rows.append((
-                    match_id, i + 1, bat, bowl, ov.get("over"), k + 1,
-                    x.get("batter"), x.get("bowler"), x.get("non_striker"),
-                    runs.get("batter") if runs.get("batter") is not None else 0,
-                    runs.get("extras") if runs.get("extras") is not None else 0,
-                    runs.get("total") if runs.get("total") is not None else 0,
-                    1 if wk else 0, kind, out, fielder,
-                    next(iter(extras)) if extras else None,
-                ))
-    return rows
-
-
-# Landing-folder rules.
 def read_files(files):
     """files: list of (path, body, modified_at) -> the read ones."""
     return [f for f in files if "/" not in f[0] and f[0].endswith(".json")]

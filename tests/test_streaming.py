@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from wicketlake.operators.maintenance import load_counts
@@ -108,3 +110,56 @@ def test_stream_from_a_real_landing_folder(spark, scratch_dir):
     assert got == {1: ("1.json", {"match_id": 1}), 7: ("7.json", {"info": {}, "match_id": 7})}
     rejects = spark.read.parquet(store.rejects).collect()
     assert [(r.path, r.reason) for r in rejects] == [("8.json", "bad_body")]
+
+
+def test_files_that_are_hard_to_read_do_not_stop_an_ingest(spark, scratch_dir):
+    from wicketlake.sources import landing
+    from wicketlake.streaming.files import landing_stream
+
+    # Made-up files: text that is not UTF-8, half a surrogate pair in an escape, and a good one.
+    bodies = {"1.json": b'{"a": "\xff\xfe"}', "2.json": b'{"a": "\\ud800"}', "3.json": b'{"a": 1}'}
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(body)
+    files = landing.read_landing_folder(spark, folder)
+    assert [tuple(r) for r in landing.ingest_rejects(files).collect()] == [("1.json", "bad_body")]
+    store = StreamingRawStore(spark, os.path.join(scratch_dir, "store"))
+    store.start_from(spark.createDataFrame([], "match_id bigint, source_file string, doc string"))
+    store.process_available(landing_stream(spark, folder))
+    assert {r.match_id: json.loads(r.doc)["a"] for r in store.current().collect()} == {2: "\ud800", 3: 1}
+    assert [r.path for r in spark.read.parquet(store.rejects).collect()] == ["1.json"]
+
+
+def _match_file(path, minute, runs):
+    # A made-up match file with one ball.
+    ball = {"batter": "A", "bowler": "B", "non_striker": "C", "runs": {"batter": runs, "extras": 0, "total": runs}}
+    doc = {"info": {"teams": ["X", "Y"]}, "innings": [{"team": "X", "overs": [{"over": 0, "deliveries": [ball]}]}]}
+    return path, json.dumps(doc), 1, datetime.datetime(2020, 1, 1, 0, minute)
+
+
+def test_a_stopped_batch_is_invisible_and_runs_again(spark, scratch_dir, monkeypatch):
+    files = "path string, body string, size_bytes bigint, modified_at timestamp"
+    wh = StreamingWarehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.start_from(spark.createDataFrame([], "match_id bigint, source_file string, doc string"))
+    wh._write_batch(spark.createDataFrame([_match_file("1.json", 1, 4)], files), 0)
+    second = spark.createDataFrame([_match_file("1.json", 2, 6), ("01.json", '{"info": {"teams": 3}}', 1, datetime.datetime(2020, 1, 2))], files)
+    with monkeypatch.context() as patch:
+        patch.setattr(wh.ball_rows, "write_batch", lambda rows, batch_id: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh._write_batch(second, 1)
+    assert [r.total_runs for r in wh.deliveries().collect()] == [4] and wh.matches().count() == 1
+    assert wh.compact() == 0
+    for _ in range(2):  # the second time it is committed already
+        wh._write_batch(second, 1)
+        # The newest file does not load, so the newest that does counts.
+        assert [r.total_runs for r in wh.deliveries().collect()] == [6] and wh.matches().count() == 1
+
+
+def test_a_table_folder_by_uri_is_streamed(spark, sf001, scratch_dir):
+    folder = os.path.join(scratch_dir, "balls.parquet")
+    spark.read.parquet(f"{sf001}/deliveries.parquet").limit(50).write.parquet(folder)
+    stream = SeasonTrendsStream(spark, os.path.join(scratch_dir, "state"))
+    stream.process_available(parquet_stream(spark, f"file:{folder}"))
+    assert stream.per_match().count() > 0

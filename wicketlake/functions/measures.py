@@ -113,19 +113,3 @@ def desc_nulls_first(c: str) -> Column:
 def asc_nulls_last(c: str) -> Column:
     """Ascending sort key that places NULL last (the reports' order)."""
     return F.col(c).asc_nulls_last()
-
-
-def sql_ratio(num: str, den: str, scale: int = 2) -> str:
-    """The same exact rounding as :func:`ratio`, as SQL text for DuckDB."""
-    p = 10**scale
-    return (
-        f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL "
-        f"ELSE CAST(sign(CAST({num} AS BIGINT)) * sign(CAST({den} AS BIGINT)) * "
-        f"((2 * {p} * abs(CAST({num} AS BIGINT)) + abs(CAST({den} AS BIGINT))) "
-        f"// (2 * abs(CAST({den} AS BIGINT)))) AS DOUBLE) / {p}.0::DOUBLE END)"
-    )
-
-
-def sql_percentage(num: str, den: str, scale: int = 2) -> str:
-    """SQL text for ``100 * num / den`` with the rounding of :func:`ratio`."""
-    return sql_ratio(f"(100 * CAST({num} AS BIGINT))", den, scale)

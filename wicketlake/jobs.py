@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wicketlake.operators import build, constraints, documents, maintenance
 from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues, views
 from wicketlake.sources import landing, rawstore, refresh, warehouse
-from wicketlake.sources.tables import new_run_folder, read_table, table_path
+from wicketlake.sources.tables import new_run_folder, read_table, table_path, work_root
 from wicketlake.streaming import files as stream_files
 from wicketlake.streaming import ingest as streaming_ingest
 from wicketlake.streaming import trends as streaming_trends
@@ -226,6 +226,7 @@ def build_matches(spark, folder):
 
 
 def build_deliveries(spark, folder):
+    work_root(spark)  # the dense ids are checkpointed there
     return build.build_deliveries(documents.loadable_documents(_raw(spark, folder)))
 
 
@@ -249,6 +250,7 @@ def warehouse_constraint_check(spark, folder):
 
 
 def quarantine_violations(spark, folder):
+    work_root(spark)
     m, d = _matches(spark, folder), _deliveries(spark, folder)
     violations = constraints.quarantine_violations(m, d).checkpoint()
     out = new_run_folder(spark, "quarantine")

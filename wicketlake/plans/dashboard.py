@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.measures import asc_nulls_last, percentage, sql_percentage
+from wicketlake.functions.measures import asc_nulls_last, percentage
 from wicketlake.plans.players import orange_cap, purple_cap
 from wicketlake.plans.seasons import season_trends
 from wicketlake.plans.teams import team_performance, toss_impact
@@ -180,58 +180,3 @@ def season_sliced_venue_insights(
     """Venue insights over the picked seasons' match rows and their balls."""
     picked, balls = filter_seasons(m, d, seasons)
     return venue_insights(picked, balls)
-
-
-# Reference SQL (DuckDB) for the measures whose inputs are other KPI results;
-# each takes the KPI's own reference SQL as a subquery.
-def tournament_totals_sql(trends_sql: str, where: str = "TRUE") -> str:
-    return f"""
-SELECT CAST(COALESCE(SUM(total_matches), 0) AS BIGINT) AS total_matches,
-       CAST(COALESCE(SUM(total_runs), 0) AS BIGINT) AS total_runs,
-       CAST(COALESCE(SUM(total_fours), 0) AS BIGINT) AS total_fours,
-       CAST(COALESCE(SUM(total_sixes), 0) AS BIGINT) AS total_sixes
-FROM ({trends_sql}) t WHERE {where}
-"""
-
-
-def toss_outcome_split_sql(toss_sql: str) -> str:
-    return f"""
-WITH t AS (SELECT SUM(toss_winner_wins) AS w, SUM(total_matches) AS n FROM ({toss_sql}) x)
-SELECT 'Toss winner won match' AS outcome, CAST(w AS BIGINT) AS matches,
-       {sql_percentage("w", "n")} AS share_percentage FROM t
-UNION ALL
-SELECT 'Toss winner lost match', CAST(n - w AS BIGINT), {sql_percentage("n - w", "n")} FROM t
-"""
-
-
-def search_sql(board_sql: str, column: str, text: str) -> str:
-    return f"SELECT * FROM ({board_sql}) b WHERE contains(lower({column}), lower('{text}'))"
-
-
-def batting_quadrants_sql(board_sql: str) -> str:
-    return f"""
-WITH b AS ({board_sql}),
-c AS (SELECT median(total_runs) AS r, median(strike_rate) AS s FROM b)
-SELECT batter, total_runs, strike_rate,
-       total_runs >= c.r AS high_runs, strike_rate >= c.s AS high_strike_rate,
-       total_runs >= c.r AND strike_rate >= c.s AS elite
-FROM b, c
-"""
-
-
-def venue_bias_sql(insights_sql: str) -> str:
-    return f"""
-SELECT venue, city,
-       {sql_percentage("won_batting_first", "won_batting_first + won_chasing")} AS bat_first_share,
-       {sql_percentage("won_chasing", "won_batting_first + won_chasing")} AS chase_share,
-       CASE WHEN won_chasing > won_batting_first THEN 'chasing'
-            WHEN won_chasing < won_batting_first THEN 'defending' ELSE 'neutral' END AS bias
-FROM ({insights_sql}) v
-"""
-
-
-def top_venues_sql(insights_sql: str) -> str:
-    return f"""
-SELECT venue, city, total_matches FROM ({insights_sql}) v
-ORDER BY total_matches DESC, venue ASC NULLS LAST, city ASC NULLS LAST LIMIT 10
-"""

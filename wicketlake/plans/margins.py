@@ -36,22 +36,3 @@ def close_finishes(m: DataFrame, max_runs: int = 3, wickets: int = 1, n: int = 1
         .limit(n)
         .select("winner", "result", "result_margin", "venue")
     )
-
-
-# Reference SQL (DuckDB).
-LARGEST_WINS_BY_RUNS_SQL = """
-SELECT * FROM cricket_matches WHERE result = 'runs'
-ORDER BY result_margin DESC NULLS FIRST, match_id LIMIT 5
-"""
-
-LARGEST_WINS_BY_WICKETS_SQL = """
-SELECT * FROM cricket_matches WHERE result = 'wickets'
-ORDER BY result_margin DESC NULLS FIRST, match_id LIMIT 5
-"""
-
-CLOSE_FINISHES_SQL = """
-SELECT winner, result, result_margin, venue FROM (
-  SELECT * FROM cricket_matches
-  WHERE (result = 'runs' AND result_margin <= 3) OR (result = 'wickets' AND result_margin = 1)
-  ORDER BY match_id LIMIT 10) t
-"""

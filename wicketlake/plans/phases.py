@@ -13,8 +13,6 @@ from wicketlake.functions.measures import (
     percentage,
     ratio,
     runs_off_bat_and_bowler_extras,
-    sql_percentage,
-    sql_ratio,
 )
 from wicketlake.plans.shared import match_context
 
@@ -129,58 +127,3 @@ def highest_powerplay_scores(
         "city",
     )
     return out.orderBy(F.col("powerplay_runs").desc_nulls_first(), "match_id", "inning")
-
-
-# Reference SQL (DuckDB).
-def _batting_sql(lo: int, hi: int, min_runs: int, p: str) -> str:
-    return f"""
-SELECT batter,
-       CAST(COUNT(DISTINCT match_id) AS BIGINT) AS matches_played,
-       CAST(SUM(batsman_runs) AS BIGINT) AS {p}_runs,
-       CAST(COUNT(ball) AS BIGINT) AS {p}_balls_faced,
-       {sql_percentage("SUM(batsman_runs)", "COUNT(ball)")} AS {p}_strike_rate,
-       CAST(COUNT(*) FILTER (WHERE player_dismissed = batter) AS BIGINT) AS dismissals,
-       {sql_ratio("SUM(batsman_runs)", "COUNT(*) FILTER (WHERE player_dismissed = batter)")}
-         AS {p}_average
-FROM deliveries WHERE over BETWEEN {lo} AND {hi}
-GROUP BY batter HAVING SUM(batsman_runs) >= {min_runs}
-ORDER BY {p}_runs DESC, batter
-"""
-
-
-def _bowling_sql(lo: int, hi: int, min_wickets: int, p: str) -> str:
-    wk = ("COUNT(*) FILTER (WHERE is_wicket = 1 AND dismissal_kind IS NOT NULL AND dismissal_kind "
-          "NOT IN ('run out', 'retired hurt', 'obstructing the field'))")
-    balls = "COUNT(*) FILTER (WHERE extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs'))"
-    runs = ("SUM(batsman_runs + CASE WHEN extra_type IN ('wides', 'noballs') "
-            "THEN extra_runs ELSE 0 END)")
-    return f"""
-SELECT bowler,
-       CAST(COUNT(DISTINCT match_id) AS BIGINT) AS matches_played,
-       CAST({wk} AS BIGINT) AS {p}_wickets,
-       CAST({balls} AS BIGINT) AS {p}_balls_bowled,
-       CAST({runs} AS BIGINT) AS {p}_runs_conceded,
-       {sql_ratio(f"6 * {runs}", balls)} AS {p}_economy,
-       {sql_ratio(runs, wk)} AS {p}_bowling_average,
-       {sql_ratio(balls, wk)} AS {p}_strike_rate
-FROM deliveries WHERE over BETWEEN {lo} AND {hi}
-GROUP BY bowler HAVING {wk} >= {min_wickets}
-ORDER BY {p}_wickets DESC, bowler
-"""
-
-
-POWERPLAY_BATTING_STATS_SQL = _batting_sql(0, 5, 300, "powerplay")
-POWERPLAY_BOWLING_STATS_SQL = _bowling_sql(0, 5, 15, "powerplay")
-DEATH_OVERS_BATTING_STATS_SQL = _batting_sql(15, 19, 300, "death")
-DEATH_OVERS_BOWLING_STATS_SQL = _bowling_sql(15, 19, 20, "death")
-
-HIGHEST_POWERPLAY_SCORES_SQL = """
-SELECT m.season, m.date, d.match_id, d.inning, d.batting_team, d.bowling_team,
-       CAST(SUM(d.total_runs) AS BIGINT) AS powerplay_runs,
-       CAST(SUM(d.is_wicket) AS BIGINT) AS powerplay_wickets,
-       m.venue, m.city
-FROM deliveries d JOIN cricket_matches m ON d.match_id = m.match_id
-WHERE d.over BETWEEN 0 AND 5
-GROUP BY m.season, m.date, d.match_id, d.inning, d.batting_team, d.bowling_team, m.venue, m.city
-ORDER BY powerplay_runs DESC NULLS FIRST
-"""

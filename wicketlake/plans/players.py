@@ -13,8 +13,6 @@ from wicketlake.functions.measures import (
     percentage,
     ratio,
     runs_excluding_extras,
-    sql_percentage,
-    sql_ratio,
 )
 from wicketlake.plans.shared import match_context
 
@@ -117,71 +115,3 @@ def purple_cap_by_season(m: DataFrame, d: DataFrame) -> DataFrame:
         "matches_played",
         "economy_rate",
     ).orderBy(F.col("season").desc_nulls_first())
-
-
-# Reference SQL (DuckDB), written from the definitions of each leaderboard.
-_CREDITED = (
-    "is_wicket = 1 AND dismissal_kind IS NOT NULL AND dismissal_kind NOT IN "
-    "('run out', 'retired hurt', 'obstructing the field')"
-)
-_LEGAL = "extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')"
-
-ORANGE_CAP_SQL = f"""
-SELECT batter,
-       CAST(COUNT(DISTINCT match_id) AS BIGINT) AS matches_played,
-       CAST(SUM(batsman_runs) AS BIGINT) AS total_runs,
-       CAST(COUNT(*) FILTER (WHERE batsman_runs = 4) AS BIGINT) AS fours,
-       CAST(COUNT(*) FILTER (WHERE batsman_runs = 6) AS BIGINT) AS sixes,
-       {sql_percentage("SUM(batsman_runs)", "COUNT(ball)")} AS strike_rate
-FROM deliveries GROUP BY batter HAVING SUM(batsman_runs) >= 1000
-ORDER BY total_runs DESC, batter
-"""
-
-PURPLE_CAP_SQL = f"""
-SELECT bowler,
-       CAST(COUNT(DISTINCT match_id) AS BIGINT) AS matches_played,
-       CAST(COUNT(*) FILTER (WHERE {_CREDITED}) AS BIGINT) AS wickets,
-       {sql_ratio("6 * SUM(total_runs - extra_runs)", f"COUNT(*) FILTER (WHERE {_LEGAL})")}
-         AS economy_rate
-FROM deliveries GROUP BY bowler HAVING COUNT(*) FILTER (WHERE {_CREDITED}) >= 50
-ORDER BY wickets DESC, bowler
-"""
-
-ORANGE_CAP_BY_SEASON_SQL = f"""
-WITH per AS (
-  SELECT m.season, d.batter,
-         SUM(d.batsman_runs) AS total_runs,
-         COUNT(DISTINCT d.match_id) AS matches_played,
-         COUNT(d.ball) AS balls
-  FROM deliveries d JOIN cricket_matches m ON d.match_id = m.match_id
-  GROUP BY m.season, d.batter),
-ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY season
-                               ORDER BY total_runs DESC NULLS FIRST, batter ASC NULLS LAST) AS rn
-  FROM per)
-SELECT season, batter AS orange_cap_winner, CAST(total_runs AS BIGINT) AS total_runs,
-       CAST(matches_played AS BIGINT) AS matches_played,
-       {sql_percentage("total_runs", "balls")} AS strike_rate
-FROM ranked WHERE rn = 1 ORDER BY season DESC NULLS FIRST
-"""
-
-PURPLE_CAP_BY_SEASON_SQL = f"""
-WITH per AS (
-  SELECT m.season, d.bowler,
-         COUNT(*) FILTER (WHERE d.is_wicket = 1 AND d.dismissal_kind IS NOT NULL AND
-                          d.dismissal_kind NOT IN ('run out', 'retired hurt', 'obstructing the field'))
-           AS wickets,
-         COUNT(DISTINCT d.match_id) AS matches_played,
-         {sql_ratio("6 * SUM(d.total_runs - d.extra_runs)",
-                    "COUNT(*) FILTER (WHERE d.extra_type IS NULL OR d.extra_type NOT IN ('wides', 'noballs'))")}
-           AS economy_rate
-  FROM deliveries d JOIN cricket_matches m ON d.match_id = m.match_id
-  GROUP BY m.season, d.bowler),
-ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY season
-        ORDER BY wickets DESC, economy_rate ASC NULLS LAST, bowler ASC NULLS LAST) AS rn
-  FROM per)
-SELECT season, bowler AS purple_cap_winner, CAST(wickets AS BIGINT) AS wickets,
-       CAST(matches_played AS BIGINT) AS matches_played, economy_rate
-FROM ranked WHERE rn = 1 ORDER BY season DESC NULLS FIRST
-"""

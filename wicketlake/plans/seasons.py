@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.measures import asc_nulls_last, count_where, is_legal_ball, ratio, sql_ratio
+from wicketlake.functions.measures import asc_nulls_last, count_where, is_legal_ball, ratio
 from wicketlake.plans.shared import match_context
 
 
@@ -47,18 +47,3 @@ def season_totals(per_match: DataFrame, m: DataFrame) -> DataFrame:
 def season_trends(m: DataFrame, d: DataFrame) -> DataFrame:
     """Per season: matches with balls, runs, fours, sixes, run rate per six legal balls."""
     return season_totals(balls_per_match(d), m)
-
-
-# Reference SQL (DuckDB).
-SEASON_TRENDS_SQL = f"""
-SELECT m.season,
-       CAST(COUNT(DISTINCT d.match_id) AS BIGINT) AS total_matches,
-       CAST(SUM(d.total_runs) AS BIGINT) AS total_runs,
-       CAST(COUNT(*) FILTER (WHERE d.batsman_runs = 4) AS BIGINT) AS total_fours,
-       CAST(COUNT(*) FILTER (WHERE d.batsman_runs = 6) AS BIGINT) AS total_sixes,
-       {sql_ratio("6 * SUM(d.total_runs)",
-                  "COUNT(*) FILTER (WHERE d.extra_type IS NULL OR d.extra_type NOT IN ('wides', 'noballs'))")}
-         AS season_run_rate
-FROM deliveries d JOIN cricket_matches m ON d.match_id = m.match_id
-GROUP BY m.season ORDER BY m.season
-"""

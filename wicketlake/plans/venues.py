@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.functions.measures import count_where, percentage, ratio, sql_percentage, sql_ratio
+from wicketlake.functions.measures import count_where, percentage, ratio
 
 
 def innings_totals(d: DataFrame) -> DataFrame:
@@ -58,36 +58,3 @@ def venue_insights(m: DataFrame, d: DataFrame, min_matches: int = 10) -> DataFra
         F.col("venue").asc_nulls_last(),
         F.col("city").asc_nulls_last(),
     )
-
-
-# Reference SQL (DuckDB): the innings averages come from a separate grouped
-# subquery joined back on (venue, city), so NULL keys get NULL averages.
-VENUE_INSIGHTS_SQL = f"""
-WITH totals AS (
-  SELECT match_id, inning, SUM(total_runs) AS runs
-  FROM deliveries WHERE inning IN (1, 2) GROUP BY match_id, inning),
-avgs AS (
-  SELECT m.venue, m.city,
-         SUM(t.runs) FILTER (WHERE t.inning = 1) AS s1,
-         COUNT(t.runs) FILTER (WHERE t.inning = 1) AS n1,
-         SUM(t.runs) FILTER (WHERE t.inning = 2) AS s2,
-         COUNT(t.runs) FILTER (WHERE t.inning = 2) AS n2
-  FROM cricket_matches m JOIN totals t ON m.match_id = t.match_id
-  GROUP BY m.venue, m.city),
-stats AS (
-  SELECT venue, city, COUNT(*) AS total_matches,
-         COUNT(*) FILTER (WHERE result = 'runs') AS won_batting_first,
-         COUNT(*) FILTER (WHERE result = 'wickets') AS won_chasing
-  FROM cricket_matches GROUP BY venue, city)
-SELECT s.venue, s.city,
-       CAST(s.total_matches AS BIGINT) AS total_matches,
-       CAST(s.won_batting_first AS BIGINT) AS won_batting_first,
-       CAST(s.won_chasing AS BIGINT) AS won_chasing,
-       {sql_percentage("s.won_batting_first", "s.total_matches")} AS bat_first_win_pct,
-       {sql_percentage("s.won_chasing", "s.total_matches")} AS chase_win_pct,
-       {sql_ratio("a.s1", "a.n1", 1)} AS avg_1st_innings_score,
-       {sql_ratio("a.s2", "a.n2", 1)} AS avg_2nd_innings_score
-FROM stats s LEFT JOIN avgs a ON s.venue = a.venue AND s.city = a.city
-WHERE s.total_matches >= 10
-ORDER BY s.total_matches DESC
-"""

@@ -34,7 +34,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.json")
     read = files.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("path"),
-        F.decode("content", "UTF-8").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
@@ -112,7 +112,10 @@ def classify_files(files: DataFrame) -> DataFrame:
         "body",
         F.when(digits, stem.try_cast("long")).alias("match_id"),
     )
-    looks_like_object = ~F.col("body").startswith(BYTE_ORDER_MARK) & F.json_object_keys("body").isNotNull()
+    # A body that is not valid UTF-8 was read as NULL.
+    looks_like_object = F.coalesce(
+        ~F.col("body").startswith(BYTE_ORDER_MARK) & F.json_object_keys("body").isNotNull(), F.lit(False)
+    )
     candidates = named.filter(F.col("match_id").isNotNull() & looks_like_object)
     parsed = candidates.select(
         "path", "modified_at", "match_id", with_match_id(F.col("body"), "match_id").alias("doc")
@@ -166,42 +169,3 @@ def ingest_id_conflicts(files: DataFrame) -> DataFrame:
         "modified_at",
         (F.col("path") == F.col("best.path")).alias("winner"),
     )
-
-
-# Reference SQL (DuckDB) over a table ``match_files`` standing for the folder.
-_READ = "NOT contains(path, '/') AND suffix(path, '.json')"
-_STEM = "left(path, length(path) - 5)"
-_GOOD_NAME = f"regexp_full_match({_STEM}, '[0-9]+')"
-_GOOD_BODY = (
-    "(NOT starts_with(body, chr(65279)) AND "
-    "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
-)
-
-READ_MATCH_FILES_SQL = f"""
-SELECT path, CAST(strlen(body) AS BIGINT) AS size_bytes, CAST(modified_at AS TIMESTAMP) AS modified_at
-FROM match_files WHERE {_READ}
-"""
-
-ASSIGN_MATCH_IDS_SQL = f"""
-SELECT path, {_STEM} AS stem,
-       CASE WHEN {_GOOD_NAME} THEN TRY_CAST({_STEM} AS BIGINT) END AS match_id
-FROM match_files WHERE {_READ}
-"""
-
-INGEST_REJECTS_SQL = f"""
-SELECT path, CASE WHEN NOT {_GOOD_NAME} THEN 'bad_name' ELSE 'bad_body' END AS reason
-FROM match_files
-WHERE {_READ} AND (NOT {_GOOD_NAME} OR NOT ({_GOOD_BODY}))
-"""
-
-INGEST_ID_CONFLICTS_SQL = f"""
-WITH accepted AS (
-  SELECT CAST({_STEM} AS BIGINT) AS match_id, path, modified_at
-  FROM match_files WHERE {_READ} AND {_GOOD_NAME} AND {_GOOD_BODY}),
-ranked AS (
-  SELECT *, COUNT(*) OVER (PARTITION BY match_id) AS claims,
-         ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY modified_at DESC, path DESC) AS rn
-  FROM accepted)
-SELECT match_id, path, CAST(modified_at AS TIMESTAMP) AS modified_at, rn = 1 AS winner
-FROM ranked WHERE claims > 1
-"""

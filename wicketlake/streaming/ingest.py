@@ -52,9 +52,10 @@ class _RankedLog:
     snapshot only adds a folder; nothing written earlier is removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = commits
         self.base = f"{self.root}/base"
         self.log = f"{self.root}/log"
         self.snapshots = f"{self.root}/snapshots"
@@ -71,8 +72,13 @@ class _RankedLog:
         names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
 
-    def logged_batches(self) -> list[int]:
-        return self._numbered(self.log, "batch")
+    def last_commit(self) -> int:
+        """The newest batch whose writes are all complete, -1 before the first."""
+        return max(self._numbered(self.commits, "batch"), default=-1)
+
+    def commit(self, batch_id: int) -> None:
+        """Make the batch visible in every log that shares these commits."""
+        self._fs.mkdirs(self._path(batch_folder(self.commits, batch_id)))
 
     def snapshot(self) -> int | None:
         """Batch id covered by the newest committed snapshot, or None."""
@@ -89,8 +95,8 @@ class _RankedLog:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(batch_folder(self.log, batch_id))
 
-    def rows(self, columns: list[str], before: int | None = None) -> DataFrame:
-        """Live rows (``columns`` plus rank); with ``before``, only logs of earlier batches."""
+    def rows(self, columns: list[str]) -> DataFrame:
+        """Live rows (``columns`` plus rank) of committed batches."""
         upto = self.snapshot()
         if upto is None:
             out = self.spark.read.parquet(self.base).select(*columns, _base_rank().alias("rank"))
@@ -98,10 +104,9 @@ class _RankedLog:
         else:
             out = self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}").select(*columns, "rank")
             after = upto
-        if self.logged_batches():
-            log = self.spark.read.parquet(self.log).filter(F.col("batch") > after)
-            if before is not None:
-                log = log.filter(F.col("batch") < before)
+        last = self.last_commit()
+        if last > after:
+            log = self.spark.read.parquet(self.log).filter(F.col("batch").between(after + 1, last))
             out = out.unionByName(log.select(*columns, "rank"))
         return out
 
@@ -116,10 +121,10 @@ class StreamingRawStore:
 
     COLUMNS = ["match_id", "source_file", "doc"]
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.entries = _RankedLog(spark, f"{self.root}/docs")
+        self.entries = _RankedLog(spark, f"{self.root}/docs", commits or f"{self.root}/commits")
         self.rejects = f"{self.root}/rejects"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -134,12 +139,19 @@ class StreamingRawStore:
         )
         return best.select("match_id", "b.source_file", "b.doc", "b.rank")
 
-    def _write_batch(self, files: DataFrame, batch_id: int) -> DataFrame:
+    def _apply(self, files: DataFrame, batch_id: int) -> None:
+        if batch_id > self.entries.last_commit():
+            self.write_batch(files, batch_id)
+            self.entries.commit(batch_id)
+
+    def write_batch(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's rejects and winning documents; returns all its accepted files."""
         classified = landing.classify_files(files).checkpoint()
         classified.filter(F.col("reason").isNotNull()).select("path", "modified_at", "reason").write.mode(
             "overwrite"
         ).parquet(batch_folder(self.rejects, batch_id))
-        winners = landing.winning_files(landing.accepted_files(classified)).checkpoint()
+        accepted = landing.accepted_files(classified)
+        winners = landing.winning_files(accepted)
         self.entries.write_batch(
             winners.select(
                 "match_id",
@@ -149,11 +161,11 @@ class StreamingRawStore:
             ),
             batch_id,
         )
-        return winners
+        return accepted
 
     def process_available(self, files: DataFrame) -> None:
         """Ingest every landing file available now, then stop."""
-        run_available(files.writeStream.foreachBatch(self._write_batch), self.checkpoint)
+        run_available(files.writeStream.foreachBatch(self._apply), self.checkpoint)
 
     def compact(self) -> int | None:
         """Snapshot the current store up to the last processed batch.
@@ -161,11 +173,11 @@ class StreamingRawStore:
         Later reads start from the snapshot and skip the logs it covers.
         Run it between stream runs.  Returns the covered batch id.
         """
-        batches = self.entries.logged_batches()
-        if not batches:
+        last = self.entries.last_commit()
+        if last < 0:
             return None
-        self.entries.write_snapshot(self.current(), batches[-1])
-        return batches[-1]
+        self.entries.write_snapshot(self.current(), last)
+        return last
 
 
 class StreamingWarehouse:
@@ -174,9 +186,10 @@ class StreamingWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = StreamingRawStore(spark, f"{self.root}/raw")
-        self.match_rows = _RankedLog(spark, f"{self.root}/matches")
-        self.ball_rows = _RankedLog(spark, f"{self.root}/deliveries")
+        commits = f"{self.root}/commits"
+        self.store = StreamingRawStore(spark, f"{self.root}/raw", commits)
+        self.match_rows = _RankedLog(spark, f"{self.root}/matches", commits)
+        self.ball_rows = _RankedLog(spark, f"{self.root}/deliveries", commits)
         self.checkpoint = f"{self.root}/checkpoint"
 
     def start_from(self, raw: DataFrame) -> None:
@@ -187,18 +200,25 @@ class StreamingWarehouse:
             self.match_rows.write_base(build_matches(docs))
             self.ball_rows.write_base(build_deliveries(docs))
 
-    def _max_delivery_id(self, batch_id: int):
-        ids = self.ball_rows.rows(["delivery_id"], before=batch_id)
+    def _max_delivery_id(self):
+        ids = self.ball_rows.rows(["delivery_id"])
         return ids.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).scalar()
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
-        winners = self.store._write_batch(files, batch_id)
-        docs = loadable_documents(winners.select("match_id", "path", "modified_at", "doc")).checkpoint()
+        """Write the store and both tables, then commit them together; a committed batch is skipped."""
+        if batch_id <= self.store.entries.last_commit():
+            return
+        accepted = self.store.write_batch(files, batch_id)
+        loadable = loadable_documents(accepted.select("match_id", "path", "modified_at", "doc")).checkpoint()
+        # The newest file that loads, even if a newer one does not.
+        newest = loadable.groupBy("match_id").agg(F.max(F.struct("modified_at", "path")).alias("n"))
+        docs = loadable.join(newest.select("match_id", "n.modified_at", "n.path"), ["match_id", "modified_at", "path"], "left_semi").checkpoint()
         rank = docs.select("match_id", _rank(F.col("modified_at"), F.col("path")).alias("rank"))
         self.match_rows.write_batch(build_matches(docs).join(rank, "match_id"), batch_id)
-        base_id = self._max_delivery_id(batch_id)
+        base_id = self._max_delivery_id()
         balls = assign_delivery_ids(flatten_deliveries(docs), start=base_id).join(rank, "match_id")
         self.ball_rows.write_batch(balls, batch_id)
+        self.store.entries.commit(batch_id)
 
     def process_available(self, files: DataFrame) -> None:
         """Apply every landing file available now, then stop."""
@@ -219,10 +239,9 @@ class StreamingWarehouse:
 
     def compact(self) -> int | None:
         """Snapshot the store and both tables up to the last processed batch."""
-        batches = self.match_rows.logged_batches()
-        if not batches:
+        upto = self.match_rows.last_commit()
+        if upto < 0:
             return None
-        upto = batches[-1]
         self.store.compact()
         self.match_rows.write_snapshot(self._current(self.match_rows, MATCH_COLUMNS).checkpoint(), upto)
         self.ball_rows.write_snapshot(self._current(self.ball_rows, DELIVERY_COLUMNS).checkpoint(), upto)

@@ -41,7 +41,9 @@ class SeasonTrendsStream:
         if not self._fs.exists(self._path(folder)):
             return []
         names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+        found = (int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+        # Spark marks a folder when its write has finished.
+        return sorted(n for n in found if self._fs.exists(self._path(f"{folder}/{prefix}={n:012d}/_SUCCESS")))
 
     def _snapshot(self) -> int | None:
         done = [
@@ -58,8 +60,9 @@ class SeasonTrendsStream:
         )
         if upto is not None:
             parts = parts.unionByName(self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}"))
-        if self._numbered(self.partials, "batch"):
-            later = self.spark.read.parquet(self.partials).filter(F.col("batch") > (-1 if upto is None else upto))
+        done = self._numbered(self.partials, "batch")
+        if done:
+            later = self.spark.read.parquet(self.partials).filter(F.col("batch").between(0 if upto is None else upto + 1, done[-1]))
             parts = parts.unionByName(later.drop("batch"))
         return parts.groupBy("match_id").agg(
             F.sum("runs").alias("runs"),
