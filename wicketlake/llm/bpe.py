@@ -8,6 +8,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_PIECES = 300_000
+LONGEST_CACHED = 256
 CHARACTERS_AT_ONCE = 1 << 20
 SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -109,21 +111,24 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    none = len(ranks) + 256
-    order = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-    while order:
-        least = min(order)
-        if least == none:
-            break
-        at = order.index(least)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        del order[at]
-        if at < len(order):
-            order[at] = ranks.get(parts[at] + parts[at + 1], none)
-        if at:
-            order[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
-    return [ranks[p] for p in parts]
+    # A part is known by where it starts; ``ends`` is 0 where a merge has swallowed it.
+    size = len(piece)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    waiting = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(size - 1) if piece[i : i + 2] in ranks]
+    heapify(waiting)
+    while waiting:
+        _, start, end = heappop(waiting)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+        for left in (before[start], start):
+            right = ends[left] if left >= 0 else size
+            if right < size and (rank := ranks.get(piece[left : ends[right]])) is not None:
+                heappush(waiting, (rank, left, ends[right]))
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 class Pieces(dict):
@@ -136,7 +141,9 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> array:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        found = self[piece] = array("i", merged(piece.encode(), self.ranks))
+        found = array("i", merged(piece.encode(), self.ranks))
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = found
         return found
 
 

@@ -140,18 +140,20 @@ def pooled(texts: list[bytes], model: ByteTagger) -> np.ndarray:
 def fit(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", most: int = 4000) -> ByteTagger:
     """Train on at most about ``most`` of the rows in ``learn`` that have a text and a language.
 
-    The sample is drawn by a hash of the text, so it is spread over all rows
-    and the same each time. At most twice ``most`` rows reach the driver, the
-    first 4,096 bytes of each, out of which training draws its spans.
+    The sample is drawn by a hash of the text, so it is spread over all rows.
+    Copies count once, so no text can crowd out the others. At most twice
+    ``most`` rows reach the driver, the first 4,096 bytes of each, out of which
+    training draws its spans.
     """
     rows = docs.where(learn & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0))
     known = rows.count()
     step = max(1, known // most)
     some = rows.where(F.pmod(F.xxhash64(F.col(text)), F.lit(step)) == 0) if step > 1 else rows
-    sample = some.select(F.substring(F.col(text).cast("binary"), 1, 4096).alias("text"), lang).limit(2 * most).collect()
+    sample = some.select(F.substring(F.col(text).cast("binary"), 1, 4096).alias("text"), lang).distinct().limit(2 * most).collect()
     if not sample:
         raise ValueError("no text with a language to learn from")
-    return train([bytes(r[0]) for r in sample], [r[1] for r in sample])
+    sample = sorted((bytes(r[0]), r[1]) for r in sample)
+    return train([r[0] for r in sample], [r[1] for r in sample])
 
 
 def identify(docs: DataFrame, model: ByteTagger, text: str = "text") -> DataFrame:
