@@ -29,7 +29,7 @@ def directory(entries: DataFrame, capacity: int) -> DataFrame:
     prefix = F.expr(f"cell - cell % shiftleft(1, {MAX_DEPTH} - depth)")
     levels = levels.withColumn("bucket", prefix)
     held = levels.groupBy("depth", "bucket").agg(F.sum("n").alias("held"))
-    fits = levels.join(held, ["depth", "bucket"]).where((F.col("held") <= capacity) | (F.col("depth") == MAX_DEPTH))
+    fits = levels.join(F.broadcast(held), ["depth", "bucket"]).where((F.col("held") <= capacity) | (F.col("depth") == MAX_DEPTH))
     return fits.groupBy("cell").agg(F.min_by("bucket", "depth").alias("bucket"))
 
 
