@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.functions.measures import asc_nulls_last, percentage
-from wicketlake.plans.players import orange_cap, purple_cap
+from wicketlake.plans.players import (
+    batting_board,
+    batting_per_match,
+    bowling_board,
+    bowling_per_match,
+    orange_cap,
+    purple_cap,
+)
 from wicketlake.plans.seasons import season_trends
 from wicketlake.plans.teams import team_performance, toss_impact
 from wicketlake.plans.venues import venue_insights
@@ -137,14 +144,14 @@ def top_venues(insights: DataFrame, n: int = 10) -> DataFrame:
 def filter_seasons(
     m: DataFrame, d: DataFrame, seasons: Sequence[str] = DEFAULT_SLICER_SEASONS
 ) -> tuple[DataFrame, DataFrame]:
-    """The season slicer: match rows of ``seasons`` and the balls of those matches.
+    """The season slicer: match rows of ``seasons`` and the rows of ``d`` for those matches.
 
-    Balls are kept by a semi join, so each ball counts once however many
-    match rows its id has.
+    ``d`` holds balls, or better their sums per match, which are far fewer
+    rows to join. A semi join keeps each row once however many match rows its
+    id has.
     """
     picked = m.filter(F.col("season").isin(*seasons))
-    balls = d.join(picked.select("match_id"), "match_id", "left_semi")
-    return picked, balls
+    return picked, d.join(picked.select("match_id"), "match_id", "left_semi")
 
 
 def season_sliced_team_performance(m: DataFrame, seasons=DEFAULT_SLICER_SEASONS) -> DataFrame:
@@ -161,22 +168,25 @@ def season_sliced_tournament_totals(
     m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS
 ) -> DataFrame:
     """Headline cards summed over the season trends rows of the picked seasons."""
-    return tournament_totals(season_trends(m, d).filter(F.col("season").isin(*seasons)))
+    return tournament_totals(season_trends(m.filter(F.col("season").isin(*seasons)), d))
 
 
-def season_sliced_orange_cap(m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS) -> DataFrame:
+def season_sliced_orange_cap(
+    m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS, min_runs: int = 1000
+) -> DataFrame:
     """Career batting leaderboard over the balls of the picked seasons' matches."""
-    return orange_cap(filter_seasons(m, d, seasons)[1])
+    return batting_board(filter_seasons(m, batting_per_match(d), seasons)[1], min_runs)
 
 
-def season_sliced_purple_cap(m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS) -> DataFrame:
+def season_sliced_purple_cap(
+    m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS, min_wickets: int = 50
+) -> DataFrame:
     """Career bowling leaderboard over the balls of the picked seasons' matches."""
-    return purple_cap(filter_seasons(m, d, seasons)[1])
+    return bowling_board(filter_seasons(m, bowling_per_match(d), seasons)[1], min_wickets)
 
 
 def season_sliced_venue_insights(
-    m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS
+    m: DataFrame, d: DataFrame, seasons=DEFAULT_SLICER_SEASONS, min_matches: int = 10
 ) -> DataFrame:
     """Venue insights over the picked seasons' match rows and their balls."""
-    picked, balls = filter_seasons(m, d, seasons)
-    return venue_insights(picked, balls)
+    return venue_insights(m.filter(F.col("season").isin(*seasons)), d, min_matches)

@@ -43,7 +43,11 @@ def bowling_per_match(d: DataFrame) -> DataFrame:
 
 def orange_cap(d: DataFrame, min_runs: int = 1000) -> DataFrame:
     """Career batting leaderboard of batters with at least ``min_runs`` runs."""
-    per = batting_per_match(d)
+    return batting_board(batting_per_match(d), min_runs)
+
+
+def batting_board(per: DataFrame, min_runs: int = 1000) -> DataFrame:
+    """The batting leaderboard from rows of :func:`batting_per_match`."""
     board = per.groupBy("batter").agg(
         F.count(F.lit(1)).alias("matches_played"),
         F.sum("runs").alias("total_runs"),
@@ -60,7 +64,11 @@ def orange_cap(d: DataFrame, min_runs: int = 1000) -> DataFrame:
 def purple_cap(d: DataFrame, min_wickets: int = 50) -> DataFrame:
     """Career bowling leaderboard of bowlers with at least ``min_wickets``
     credited wickets; economy charges no extras at all."""
-    per = bowling_per_match(d)
+    return bowling_board(bowling_per_match(d), min_wickets)
+
+
+def bowling_board(per: DataFrame, min_wickets: int = 50) -> DataFrame:
+    """The bowling leaderboard from rows of :func:`bowling_per_match`."""
     board = per.groupBy("bowler").agg(
         F.count(F.lit(1)).alias("matches_played"),
         F.sum("wickets").alias("wickets"),
