@@ -11,22 +11,38 @@ from wicketlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, for which no language can be told; take the language found for those without one."""
+    """Drop documents whose language cannot be told; take the language found for those without one.
+
+    These are texts without a letter, or all texts if none has a language to learn from.
+    """
     model = language.fit(docs, F.lit(True))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of equal texts, whether its id is missing, repeated or neither."""
+    digest = F.sha2(exact_dedup.squeezed("text"), 256)
+    groups = exact_dedup.exact_groups(docs).groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("rows"))
+    special = written(groups.where("not kept or rows > 1"), "exact-copies")
+    same = docs["doc_id"].eqNullSafe(special["doc_id"]) & (digest == special["text_sha256"])
+    alone = docs.join(special, same, "left_anti")
+    # Rows that repeat both the id and the text of the document that stays.
+    repeated = docs.join(special.where("kept"), same, "left_semi").withColumn("digest of text", digest).dropDuplicates(["digest of text"])
+    return alone.union(repeated.select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = simhash.near_groups(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    A document without an id is told apart by its text and counts as the
+    largest. Rows that share an id stay if one of them has to.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64(docs["text"]), 2) + F.lit(1 << 62)
+    name = F.coalesce(docs["doc_id"].cast("long"), unnamed)
+    groups = simhash.near_groups(docs.select(name.alias("doc_id"), "text"))
+    dropped = groups.groupBy("doc_id").agg(F.every(F.col("component_id") != F.col("doc_id")).alias("copy")).where("copy")
+    return docs.join(dropped, name == dropped["doc_id"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

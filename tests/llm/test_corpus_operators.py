@@ -14,6 +14,7 @@ import tiktoken
 import xxhash
 import zlib
 
+import corpus_pipeline
 from wicketlake.llm import bpe, exact_dedup, language_model, licenses, mixing, queries, simhash, substring_dedup, topk
 from wicketlake.llm.components import components
 
@@ -223,10 +224,10 @@ def test_learned_queries_on_held_out_rows(spark, sf001):
 def test_every_query_on_odd_and_empty_tables(spark, odd, tmp_path):
     jobs = [queries.exact_duplicates, queries.nearest_vectors, queries.repeated_passages, queries.source_mix, queries.token_round_trip, queries.near_duplicates, queries.text_likelihood, queries.license_phrases]
     documents = spark.read.parquet(os.path.join(odd, "documents.parquet"))
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "labels"):
         spark.read.parquet(os.path.join(odd, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in [*jobs, queries.document_language, queries.document_quality]:
         count = job(spark, odd).count()
         assert job is queries.nearest_vectors or count == documents.count(), job.__name__
-    for job in jobs:
+    for job in [*jobs, queries.document_language, queries.document_quality, corpus_pipeline.run]:
         assert job(spark, str(tmp_path)).count() == 0, job.__name__

@@ -143,7 +143,7 @@ def fit(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang",
     The sample is drawn by a hash of the text, so it is spread over all rows.
     Copies count once, so no text can crowd out the others. At most twice
     ``most`` rows reach the driver, the first 4,096 bytes of each, out of which
-    training draws its spans.
+    training draws its spans. Without any such row the model knows no language.
     """
     rows = docs.where(learn & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0))
     known = rows.count()
@@ -151,7 +151,7 @@ def fit(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang",
     some = rows.where(F.pmod(F.xxhash64(F.col(text)), F.lit(step)) == 0) if step > 1 else rows
     sample = some.select(F.substring(F.col(text).cast("binary"), 1, 4096).alias("text"), lang).distinct().limit(2 * most).collect()
     if not sample:
-        raise ValueError("no text with a language to learn from")
+        return ByteTagger([], {})
     sample = sorted((bytes(r[0]), r[1]) for r in sample)
     return train([r[0] for r in sample], [r[1] for r in sample])
 
@@ -161,10 +161,13 @@ def identify(docs: DataFrame, model: ByteTagger, text: str = "text") -> DataFram
 
     Every byte of every text is labelled, in spans of 96 bytes, and the labels'
     probabilities are averaged. Null texts and texts without a letter get
-    ``und`` and score 0. Existing columns named lang_pred or score are replaced.
+    ``und`` and score 0, and so do all texts if the model knows no language.
+    Existing columns named lang_pred or score are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

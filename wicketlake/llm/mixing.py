@@ -50,7 +50,8 @@ def placed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     third of all rows is spread over thousands of groups.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    order = F.xxhash64(F.col(doc_id))
+    # Documents without an id are spread by their text.
+    order = F.xxhash64(F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text)))
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), order.alias("place"))
     sized = written(sized.withColumn("slice", F.pmod("place", F.lit(SLICES))), "mixing-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))

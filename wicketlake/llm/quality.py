@@ -124,14 +124,18 @@ def measured(docs: DataFrame, doc_id: str, text: str, extra: list[str] = []) ->
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", quality: str = "quality", most: int = 20_000) -> AdditiveModel:
-    """Train on at most about ``most`` labelled documents in ``learn``, picked by a hash of the id."""
+    """Train on at most about ``most`` labelled documents in ``learn``, picked by a hash of the id.
+
+    Without any, the model gives every text the score 0.5.
+    """
     known = labels.where(learn & F.col(quality).isNotNull()).select(F.col(doc_id), F.col(quality).cast("double").alias("label")).dropDuplicates([doc_id])
     step = max(1, known.count() // most)
     some = known.where(F.pmod(F.xxhash64(doc_id), F.lit(step)) == 0).limit(2 * most)
     # At most 2 * most short rows, so they can be sent to every task.
     rows = measured(docs.select(doc_id, text).join(F.broadcast(some), doc_id), doc_id, text, ["label"]).collect()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        width = len(FEATURES)
+        return AdditiveModel(np.zeros((width, BINS - 1)), 0.0, np.zeros((width, BINS)), [], np.zeros((0, PAIR_BINS, PAIR_BINS)))
     return train(np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows]))
 
 
