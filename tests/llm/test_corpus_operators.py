@@ -198,6 +198,22 @@ def test_license_phrases(docs, texts):
     assert any("apache-2.0" in r["labels"] for r in found.values())
 
 
+def test_notices_of_related_licenses(spark):
+    # Made-up license lines: each notice as it stands, then near variants and relatives of them.
+    expected = {text: label for text, label in licenses.NOTICES.items()} | {
+        "Licensed under the GNU General Public License (GPL), version 3.": "gpl-3.0",
+        "Licensed under the GNU General Public License, either version 2 of it or later": "gpl-2.0",
+        "Licensed under the GNU General Public License.": None,
+        "Licensed under the GNU Lesser General Public License, version 3.": None,
+        "Licensed under CC BY-NC-SA 4.0": None,
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": None,
+    }
+    found = table(licenses.license_scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))
+    for i, (text, label) in enumerate(expected.items()):
+        more = set(found[i]["labels"].split(",")) - set(found[i]["base_labels"].split(","))
+        assert more - {""} == {label} - {None, *found[i]["base_labels"].split(",")}, text
+
+
 def test_text_likelihood(docs, texts):
     from wicketlake.llm.shared import id_remainder
 

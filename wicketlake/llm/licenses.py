@@ -26,18 +26,32 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
+# Word pairs that tell a notice from those of related licenses: other versions,
+# the lesser GPL, or terms with a further condition.
+DECISIVE = {
+    "licensed under the gnu general public license version 3": ("gnu general", "version 3"),
+    "licensed under the gnu general public license version 2": ("gnu general", "version 2"),
+    "licensed under cc by nc 4 0": ("by nc", "nc 4"),
+    "licensed under cc by sa 4 0": ("by sa", "sa 4"),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("this software",),
+}
 # The mark that closes every text; its hit carries the number of words.
 END = "\n"
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """One row per word pair of each template: template, label, exact, pairs, at, first, second."""
-    rows = [(END, None, True, 1, 0, END, END)]
+    """One row per word pair of each template: template, label, exact, pairs, decisive, at, first, second.
+
+    ``decisive`` has a bit for each pair that the template cannot do without.
+    """
+    rows = [(END, None, True, 1, 0, 0, END, END)]
     for exact, texts in ((True, PHRASES), (False, NOTICES)):
         for text, label in texts.items():
             words = text.split()
-            rows += [(text, label, exact, len(words) - 1, i, *pair) for i, pair in enumerate(zip(words, words[1:]))]
-    fields = "template string, label string, exact boolean, pairs int, at int, first string, second string"
+            pairs = list(zip(words, words[1:]))
+            decisive = sum(1 << i for i, pair in enumerate(pairs) if " ".join(pair) in DECISIVE.get(text, ()))
+            rows += [(text, label, exact, len(pairs), decisive, i, *pair) for i, pair in enumerate(pairs)]
+    fields = "template string, label string, exact boolean, pairs int, decisive int, at int, first string, second string"
     return spark.createDataFrame(rows, fields)
 
 
@@ -55,8 +69,9 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     template position. An exact phrase needs all its pairs on one diagonal. A
     notice may drift: diagonals at most two apart within the length of the
     notice are merged, and the merged span must hold ``least_share`` of the
-    notice's distinct pairs. Null texts count as empty. Repeated rows and null
-    ids each give their own row; other columns are ignored.
+    notice's distinct pairs, with all that tell it from related licenses. Null
+    texts count as empty. Repeated rows and null ids each give their own row;
+    other columns are ignored.
     """
     spark = docs.sparkSession
     known = templates(spark).withColumn("pair", F.xxhash64("first", "second"))
@@ -72,7 +87,7 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     hits = paired.withColumn("pair", F.xxhash64("word", "next")).join(F.broadcast(known), "pair")
     hits = hits.where((F.col("word") == F.col("first")) & (F.col("next") == F.col("second")))
 
-    diagonals = hits.groupBy("row", "doc_id", "template", "label", "exact", "pairs", (F.col("position") - F.col("at")).alias("start")).agg(
+    diagonals = hits.groupBy("row", "doc_id", "template", "label", "exact", "pairs", "decisive", (F.col("position") - F.col("at")).alias("start")).agg(
         F.count(F.lit(1)).alias("votes"),
         F.expr("bit_or(shiftleft(1, at))").alias("seen"),
     )
@@ -81,7 +96,8 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     share = F.bit_count("around") / F.col("pairs")
     is_end = F.col("template") == END
     base = F.col("exact") & ~is_end & (F.col("votes") == F.col("pairs"))
-    notice = ~F.col("exact") & (share >= least_share)
+    told_apart = F.col("around").bitwiseAND(F.col("decisive")) == F.col("decisive")
+    notice = ~F.col("exact") & (share >= least_share) & told_apart
     labels = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     return merged.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
