@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -96,6 +97,19 @@ def test_repeated_passages(docs, texts):
         assert tuple(found[i]) == (i, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
 
 
+def test_windows_that_share_half_a_hash_differ():
+    runs = np.array([(1, 0, 1), (2, 0, 1), (3, 0, 1)], substring_dedup.RUN)
+    hashes = np.array([7 << 32 | 1, 7 << 32 | 2, 7 << 32 | 1], np.uint64)
+    assert substring_dedup.repeated(runs, hashes).tolist() == [False, False, True]
+
+
+def test_packed_windows_keep_whole_hashes():
+    own = [str(n).encode() for n in range(40)]
+    digests = b"".join(xxhash.xxh64_digest(w, 7) for w in own)
+    sent = b"".join(hashes for _, _, hashes in substring_dedup._packed([1], [40], [digests], 1))
+    assert sorted(np.frombuffer(sent, "<u8")) == sorted(substring_dedup.window_hashes(np.frombuffer(digests, "<u8"))[0])
+
+
 def test_source_mix(docs, texts):
     rows = table(mixing.mix(docs))
     source = {r["doc_id"]: r["source"] for r in docs.collect()}

@@ -21,7 +21,7 @@ ANCHOR = 8
 WORDS_AT_ONCE = 1_000_000
 BYTES_PER_BLOCK = 8 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
-RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<u8")])
+RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,25 +45,25 @@ def window_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated(runs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """True for each window whose words also start earlier. Runs must be in order of doc and start."""
-    mixed = np.repeat(runs["anchor"], runs["length"]) ^ (hashes.astype(np.uint64) * ODD)
-    order = np.argsort(mixed, kind="stable")
-    mixed = mixed[order]
-    new = np.r_[True, mixed[1:] != mixed[:-1]][: len(mixed)]
-    first = order[np.maximum.accumulate(np.where(new, np.arange(len(mixed)), 0))]
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    new = np.r_[True, ranked[1:] != ranked[:-1]][: len(ranked)]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(ranked)), 0))]
     doc = np.repeat(runs["doc"], runs["length"])
-    at = np.repeat(runs["start"] - np.r_[0, np.cumsum(runs["length"])[:-1]][: len(runs)], runs["length"]) + np.arange(len(mixed))
-    out = np.empty(len(mixed), bool)
+    at = np.repeat(runs["start"] - np.r_[0, np.cumsum(runs["length"])[:-1]][: len(runs)], runs["length"]) + np.arange(len(hashes))
+    out = np.empty(len(hashes), bool)
     # Rows that repeat an id stand at the same place, so neither is earlier.
     out[order] = (doc[order] != doc[first]) | (at[order] != at[first])
     return out
 
 
-def _in_order(runs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _in_order(runs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs by doc and start, their hashes, and where each run stood."""
     order = np.lexsort((runs["start"], runs["doc"]))
     begins = np.cumsum(runs["length"]) - runs["length"]
     lengths = runs["length"][order]
     index = np.repeat(begins[order] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    return runs[order], hashes[index]
+    return runs[order], hashes[index], order
 
 
 def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: int) -> Iterator[tuple[int, bytes, bytes]]:
@@ -83,10 +83,10 @@ def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: in
     runs["doc"] = np.array(docs)[doc[begins]]
     runs["start"] = place[begins] - (ends - counts)[doc[begins]]
     runs["length"] = np.diff(np.r_[begins, len(hashes)])
-    runs["anchor"] = anchors[begins]
-    runs, hashes = _in_order(runs, (hashes >> np.uint64(32)).astype("<u4"))
+    runs, hashes, order = _in_order(runs, hashes)
+    anchors = anchors[begins][order]
     known = np.logical_and.reduceat(repeated(runs, hashes), np.cumsum(runs["length"]) - runs["length"])
-    block = (np.where(known, runs["doc"].astype(np.uint64) * ODD, runs["anchor"]) >> np.uint64(20)) % np.uint64(blocks)
+    block = (np.where(known, runs["doc"].astype(np.uint64) * ODD, anchors) >> np.uint64(20)) % np.uint64(blocks)
     sent = np.repeat(~known, runs["length"])
     window_block = np.repeat(block, runs["length"])[sent]
     hashes = hashes[sent][np.argsort(window_block, kind="stable")]
@@ -128,9 +128,9 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     def look_up(part: pd.DataFrame) -> pd.DataFrame:
         runs = np.frombuffer(b"".join(part["runs"]), RUN)
-        hashes = np.frombuffer(b"".join(part["hashes"]), "<u4")
+        hashes = np.frombuffer(b"".join(part["hashes"]), "<u8")
         known = runs[runs["length"] < 0]
-        runs, hashes = _in_order(runs[runs["length"] > 0], hashes)
+        runs, hashes, _ = _in_order(runs[runs["length"] > 0], hashes)
         again = repeated(runs, hashes) if len(runs) else np.zeros(0, bool)
         run = np.repeat(np.arange(len(runs)), runs["length"])
         offset = np.arange(len(again)) - np.repeat(np.cumsum(runs["length"]) - runs["length"], runs["length"])
@@ -159,7 +159,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     all texts contains. The index is split into blocks by anchor, a hash that
     equal windows share. A factor of at least one window is a repeat, and
     windows across a factor's ends are looked up like all others. Windows are
-    compared by 96 bits of hash. Null texts have no words; a null id counts as
+    compared by 64 bits of hash over all their words. Null texts have no words; a null id counts as
     the largest; rows that repeat an id and text share the result of one.
     """
     runs = repeated_runs(docs, doc_id, text).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
