@@ -106,10 +106,40 @@ def test_windows_that_share_half_a_hash_differ():
 def test_packed_windows_keep_whole_hashes():
     own = [str(n).encode() for n in range(40)]
     digests = b"".join(xxhash.xxh64_digest(w, 7) for w in own)
-    sent = b"".join(hashes for _, _, hashes in substring_dedup._packed([1], [40], [digests], 1))
+    sent = b"".join(hashes for _, _, hashes in substring_dedup._packed([1], [40], [digests], 1, np.zeros(0, np.uint64)))
     assert sorted(np.frombuffer(sent, "<u8")) == sorted(substring_dedup.window_hashes(np.frombuffer(digests, "<u8"))[0])
 
 
+def test_windows_of_a_crowded_anchor_are_spread():
+    draw, stream = random.Random(2), [b"w%d" % n for n in range(5000)]
+    runs = np.array([xxhash.xxh64_intdigest(w, 7) for w in stream], np.uint64).byteswap()
+    for step in (1, 2, 4):
+        runs = substring_dedup._joined(runs[:-step], runs[step:])
+    phrase = stream[runs.argmin() :][:8]  # its small hash makes it the anchor of every window around it
+    bodies = [[b"%d" % draw.randrange(10**9) for _ in range(12)] + phrase + [b"%d" % draw.randrange(10**9) for _ in range(12)] for _ in range(2000)]
+    bodies += bodies[:50]
+    digests = [b"".join(xxhash.xxh64_digest(w, 7) for w in body) for body in bodies]
+    anchors, counts = np.unique(substring_dedup._windows([32] * len(bodies), digests)[1], return_counts=True)
+
+    def sent(crowded):
+        windows, known = Counter(), set()
+        for block, runs, hashes in substring_dedup._packed(list(range(len(bodies))), [32] * len(bodies), digests, 20, crowded):
+            windows[block] += len(hashes) // 8
+            known |= {(doc, start + n) for doc, start, length in np.frombuffer(runs, substring_dedup.RUN).tolist() for n in range(-length)}
+        return max(windows.values()) / sum(windows.values()), sum(windows.values()), known
+
+    together, spread = sent(np.zeros(0, np.uint64)), sent(anchors[counts > 1000])
+    assert spread[0] < 0.08 < together[0] and spread[1:] == together[1:]
+    assert spread[2] == {(doc, start) for doc in range(2000, 2050) for start in range(13)}
+
+
+def test_spread_windows_find_the_same_repeats(docs):
+    several = docs.unionAll(docs.selectExpr("doc_id + 1000", "repeat(text || ' ', 20)", *docs.columns[2:]))
+    runs = lambda crowd: {(r["id"], r["start"] + n) for r in substring_dedup.repeated_runs(several, "doc_id", "text", crowd).collect() for n in range(r["length"])}
+    found = runs(10**9)
+    assert len(found) > 100_000 and runs(2) == found
+
+
 def test_source_mix(docs, texts):
     rows = table(mixing.mix(docs))
     source = {r["doc_id"]: r["source"] for r in docs.collect()}

@@ -20,6 +20,10 @@ WINDOW = 20
 ANCHOR = 8
 WORDS_AT_ONCE = 1_000_000
 BYTES_PER_BLOCK = 8 << 20
+# Windows under one anchor from which on they are spread over the blocks.
+CROWD = 100_000
+# Anchors with many windows are looked for in about this much text.
+SAMPLE_BYTES = 16 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
@@ -66,33 +70,57 @@ def _in_order(runs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return runs[order], hashes[index], order
 
 
-def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """(block, runs, hashes) for some texts; runs known to repeat an earlier one here go without hashes."""
+def _windows(counts: list[int], digests: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, anchor, text and start of each window that lies inside one of the texts."""
     words = np.frombuffer(b"".join(digests), "<u8")
     if len(words) < WINDOW:
-        return
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes, anchors = window_hashes(words)
     ends = np.cumsum(counts)
-    doc = np.searchsorted(ends, np.arange(len(hashes)), side="right")
-    inside = np.arange(len(hashes)) + WINDOW <= ends[doc]
-    hashes, anchors, doc, place = hashes[inside], anchors[inside], doc[inside], np.flatnonzero(inside)
+    text = np.searchsorted(ends, np.arange(len(hashes)), side="right")
+    inside = np.arange(len(hashes)) + WINDOW <= ends[text]
+    text = text[inside]
+    return hashes[inside], anchors[inside], text, np.flatnonzero(inside) - (ends - counts)[text]
+
+
+def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: int, crowded: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """(block, runs, hashes) for some texts; runs known to repeat an earlier one here go without hashes.
+
+    A run goes to the block of its anchor. Under the anchors in ``crowded``,
+    each window goes to the block of its own hash instead.
+    """
+    hashes, anchors, text, start = _windows(counts, digests)
     if not len(hashes):
         return
-    begins = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])])
+    begins = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])
     runs = np.empty(len(begins), RUN)
-    runs["doc"] = np.array(docs)[doc[begins]]
-    runs["start"] = place[begins] - (ends - counts)[doc[begins]]
+    runs["doc"] = np.array(docs)[text[begins]]
+    runs["start"] = start[begins]
     runs["length"] = np.diff(np.r_[begins, len(hashes)])
     runs, hashes, order = _in_order(runs, hashes)
     anchors = anchors[begins][order]
-    known = np.logical_and.reduceat(repeated(runs, hashes), np.cumsum(runs["length"]) - runs["length"])
-    block = (np.where(known, runs["doc"].astype(np.uint64) * ODD, anchors) >> np.uint64(20)) % np.uint64(blocks)
-    sent = np.repeat(~known, runs["length"])
-    window_block = np.repeat(block, runs["length"])[sent]
-    hashes = hashes[sent][np.argsort(window_block, kind="stable")]
+    again = repeated(runs, hashes)
+    first = np.cumsum(runs["length"]) - runs["length"]
+    known = np.logical_and.reduceat(again, first)
+    block = np.where(known, runs["doc"].astype(np.uint64) * ODD, anchors)
+    spread = np.isin(anchors, crowded)
+    # Back to single windows, so that runs under crowded anchors can be cut.
+    run = np.repeat(np.arange(len(runs)), runs["length"])
+    known, block = known[run], block[run]
+    if spread.any():
+        alone = np.flatnonzero(spread[run])
+        known[alone] = again[alone]
+        block[alone] = np.where(again[alone], runs["doc"][run[alone]].astype(np.uint64) * ODD, hashes[alone])
+    block = (block >> np.uint64(20)) % np.uint64(blocks)
+    begins = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (known[1:] != known[:-1]) | (block[1:] != block[:-1])])
+    hashes = hashes[~known][np.argsort(block[~known], kind="stable")]
+    run, known, block = run[begins], known[begins], block[begins]
+    lengths = np.diff(np.r_[begins, len(again)])
+    runs = runs[run]
+    runs["start"] += (begins - first[run]).astype(np.int32)
+    runs["length"] = np.where(known, -lengths, lengths)
     order = np.argsort(block, kind="stable")
-    runs, block, known = runs[order], block[order], known[order]
-    runs["length"] = np.where(known, -runs["length"], runs["length"])
+    runs, block = runs[order], block[order]
     cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
     used = 0
     for a, b in zip(cuts, np.r_[cuts[1:], len(runs)]):
@@ -101,30 +129,54 @@ def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: in
         used += n
 
 
-def repeated_runs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Ids, numbers of words and word hashes of the texts that have a window, about a million words at a time."""
+    ids, counts, digests, held = [], [], [], 0
+    for batch in batches:
+        for one, body in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            words = body.split()
+            if len(words) < WINDOW:
+                continue
+            ids.append(one)
+            counts.append(len(words))
+            digests.append(b"".join(map(xxhash.xxh64_digest, words, repeat(7))))
+            held += len(words)
+            if held >= WORDS_AT_ONCE:
+                yield ids, counts, digests
+                ids, counts, digests, held = [], [], [], 0
+    yield ids, counts, digests
+
+
+def crowded_anchors(rows: DataFrame, size: int, crowd: int) -> np.ndarray:
+    """Anchors with about ``crowd`` windows or more among texts of ``size`` bytes, judged by a sample.
+
+    The sample only settles which blocks windows meet in, never what repeats.
+    """
+    share = min(1.0, SAMPLE_BYTES / max(size, 1))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, counts, digests in _word_hashes(batches):
+            anchors, windows = np.unique(_windows(counts, digests)[1], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": anchors.view(np.int64), "windows": windows})
+
+    sample = rows.sample(share, seed=1) if share < 1 else rows
+    counted = sample.mapInArrow(count, "anchor long, windows long").groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    found = counted.where(F.col("windows") >= max(crowd * share, min(crowd, 50))).select("anchor").toPandas()
+    return found["anchor"].to_numpy(np.int64).view(np.uint64)
+
+
+def repeated_runs(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -> DataFrame:
     """id, start, length: stretches of windows whose words also start earlier."""
     total = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
     blocks = total // BYTES_PER_BLOCK + 1
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)), F.col(text).cast("binary"))
+    # One block holds everything, so there is nothing to spread.
+    crowded = crowded_anchors(rows, total, crowd) if blocks > 1 else np.zeros(0, np.uint64)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            ids, counts, digests, held = [], [], [], 0
-            for batch in batches:
-                for one, body in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                    words = body.split()
-                    if len(words) < WINDOW:
-                        continue
-                    ids.append(one)
-                    counts.append(len(words))
-                    digests.append(b"".join(map(xxhash.xxh64_digest, words, repeat(7))))
-                    held += len(words)
-                    if held >= WORDS_AT_ONCE:
-                        yield from _packed(ids, counts, digests, blocks)
-                        ids, counts, digests, held = [], [], [], 0
-            yield from _packed(ids, counts, digests, blocks)
-
-        for block, runs, hashes in rows():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "runs": [runs], "hashes": [hashes]})
+        for texts in _word_hashes(batches):
+            for block, runs, hashes in _packed(*texts, blocks, crowded):
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "runs": [runs], "hashes": [hashes]})
 
     def look_up(part: pd.DataFrame) -> pd.DataFrame:
         runs = np.frombuffer(b"".join(part["runs"]), RUN)
@@ -142,7 +194,6 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             "length": np.r_[-known["length"], ends - begins + 1].astype(np.int32),
         })
 
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)), F.col(text).cast("binary"))
     packed = rows.mapInArrow(index, "block long, runs binary, hashes binary")
     return packed.groupBy("block").applyInPandas(look_up, "id long, start int, length int")
 
@@ -157,7 +208,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Each text is parsed greedily into the longest factors that the index of
     all texts contains. The index is split into blocks by anchor, a hash that
-    equal windows share. A factor of at least one window is a repeat, and
+    equal windows share; windows under an anchor that very many have are split
+    by their own hash. A factor of at least one window is a repeat, and
     windows across a factor's ends are looked up like all others. Windows are
     compared by 64 bits of hash over all their words. Null texts have no words; a null id counts as
     the largest; rows that repeat an id and text share the result of one.
