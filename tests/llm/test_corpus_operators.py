@@ -169,6 +169,17 @@ def test_training_order_repeats_documents(docs):
     assert ordered.columns == docs.columns and max(counts.values()) == 2
 
 
+def test_mix_reports_the_words_in_training_order(docs, texts):
+    rows, placed = mixing.mix(docs).collect(), Counter()
+    bodies = dict(texts)
+    for r in mixing.training_order(docs).collect():
+        placed[r["doc_id"]] += len(words(r["text"]))
+        assert bodies[r["doc_id"]].startswith(r["text"])
+    assert {r["doc_id"]: r["taken"] for r in rows if r["taken"]} == placed
+    firsts = [r["positions"][0] if r["positions"] else 2 for r in rows]
+    assert firsts == sorted(firsts) and firsts[0] < 0.1 and all(0 <= p < 1 for r in rows for p in r["positions"])
+
+
 def test_tokens_match_the_reference_encoder(spark, docs, texts):
     ranks = bpe.read_ranks()
     coder = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketlake.llm.shared import WORD, written
 
 WEIGHTS = (5, 2, 1)
 SLICES = 4096
+# Between white space and the word after it.
+WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 def targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -42,7 +44,7 @@ def targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
 
 
 def placed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Each document's place in its source: doc_id, source, size, begins, source_size, target, slope.
+    """Each document's place in its source: doc_id, text_hash, source, size, begins, source_size, target, slope.
 
     ``begins`` is the number of words before the document when its source is
     laid out in an order hashed from the ids. The running sum has two levels,
@@ -52,7 +54,7 @@ def placed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     # Documents without an id are spread by their text.
     order = F.xxhash64(F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text)))
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), order.alias("place"))
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), order.alias("place"), F.xxhash64(text).alias("text_hash"))
     sized = written(sized.withColumn("slice", F.pmod("place", F.lit(SLICES))), "mixing-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -63,43 +65,62 @@ def placed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     local = sized.withColumn("local", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same = F.col("l.source").eqNullSafe(F.col("s.source")) & (F.col("l.slice") == F.col("s.slice"))
     return local.alias("l").join(offsets.alias("s"), same).select(
-        "l.doc_id", "l.source", "l.size", (F.col("ahead") + F.col("local")).alias("begins"), "source_size", "target", "slope"
+        "l.doc_id", "l.text_hash", "l.source", "l.size", (F.col("ahead") + F.col("local")).alias("begins"), "source_size", "target", "slope"
     )
 
 
+def scheduled(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``placed`` with ``copies``: position and words of each copy of the document that the mix takes.
+
+    A source is passed over twice at most, until its target is reached; the
+    copy that crosses the target gives only its first words. The position is
+    the training time at which the source's cumulative demand, the integral of
+    its weight schedule, reaches the words before the copy.
+    """
+
+    def copy(again: int) -> Column:
+        ahead = F.col("begins") + again * F.col("source_size")
+        # The share reached at time t is (1 - slope) t + slope t^2; solve it for t.
+        s, d = F.col("slope"), ahead / F.col("target")
+        time = 2 * d / ((1 - s) + F.sqrt((1 - s) * (1 - s) + 4 * s * d))
+        words = F.least(F.col("size"), F.floor("target") - ahead).cast("long")
+        return F.struct(time.alias("position"), words.alias("words"), F.lit(again).alias("again"))
+
+    copies = F.filter(F.array(copy(0), copy(1)), lambda c: c["words"] > 0)
+    return placed(docs, doc_id, text, source).withColumn("copies", copies)
+
+
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken.
+    """One row per document: doc_id, size, source_size, target, taken, positions.
 
-    ``taken`` is the number of words that the mix takes, repeats counted: the
-    part of the document that lies before the source's target on the first
-    and on the second pass over the source. A null text has size 0, a null
-    source is a source of its own, and reruns agree. Repeated rows are laid
-    out one after the other.
+    ``taken`` is the number of words in the copies that ``training_order``
+    places, and ``positions`` has their training times, from 0 to 1. Documents
+    are sorted by the first of them; those never taken come last. A null text
+    has size 0, a null source is a source of its own, and reruns agree.
+    Repeated rows are laid out one after the other.
     """
-    whole = F.floor("target")
-    taken = lambda ahead: F.greatest(F.lit(0), F.least(F.col("size"), whole - F.col("begins") - ahead))
-    return placed(docs, doc_id, text, source).select(
-        "doc_id", "size", "source_size", "target", (taken(F.lit(0)) + taken(F.col("source_size"))).cast("long").alias("taken")
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    rows = scheduled(docs, doc_id, text, source).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("copies.position").alias("positions")
     )
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id").asc_nulls_last()]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents in training order, with their own columns, repeated as often as the mix takes them.
 
-    A document is taken whole on each pass on which it begins before its
-    source's target. Its position is the training time at which the source's
-    cumulative demand, the integral of its weight schedule, reaches the words
-    before it. Documents without words are never taken.
+    The text of a copy that crosses its source's target ends there, so each
+    source gives as many words as ``mix`` reports. Documents without words are
+    never taken. Rows that repeat both id and text share their places.
     """
-    copies = (
-        placed(docs, doc_id, text, source)
-        .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("again"))
-        .withColumn("demand", (F.col("begins") + F.col("again") * F.col("source_size")) / F.col("target"))
-        .where((F.col("demand") < 1) & (F.col("size") > 0))
-    )
-    # The share reached at time t is (1 - slope) t + slope t^2; solve it for t.
-    s, d = F.col("slope"), F.col("demand")
-    time = 2 * d / ((1 - s) + F.sqrt((1 - s) * (1 - s) + 4 * s * d))
-    spots = copies.select(F.col("doc_id").alias("spot_id"), time.alias("training_position"), "again").dropDuplicates(["spot_id", "again"])
-    taken = docs.join(spots, F.col(doc_id).eqNullSafe(F.col("spot_id")))
-    return taken.repartitionByRange("training_position", "spot_id").sortWithinPartitions("training_position", "spot_id").select(*(docs[c] for c in docs.columns))
+    copies = scheduled(docs, doc_id, text, source).select(F.col("doc_id").alias("spot_id"), "text_hash", "size", F.explode("copies").alias("copy"))
+    spots = copies.select("spot_id", "text_hash", "size", "copy.*").dropDuplicates(["spot_id", "text_hash", "again"])
+    taken = docs.join(spots, F.col(doc_id).eqNullSafe(F.col("spot_id")) & (F.xxhash64(docs[text]) == F.col("text_hash")))
+    # Each part is a word with the white space after it; white space at the start is a part of its own.
+    parts = F.split(docs[text], WORD_STARTS)
+    led = F.when(docs[text].rlike(f"^{WORD}"), 0).otherwise(1)
+    cut = F.when(spots["words"] < spots["size"], F.array_join(F.slice(parts, F.lit(1), (spots["words"] + led).cast("int")), "")).otherwise(docs[text])
+    columns = [cut.alias(c) if c == text else docs[c] for c in docs.columns]
+    ordered = taken.select(*columns, spots["position"].alias("training_position"), "spot_id")
+    return ordered.repartitionByRange("training_position", "spot_id").sortWithinPartitions("training_position", "spot_id").select(*docs.columns)

@@ -36,7 +36,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a weighted mix of the sources takes."""
+    """How many words of each document a weighted mix of the sources takes, and when in training."""
     return mixing.mix(read_table(spark, folder, "documents"))
 
 
