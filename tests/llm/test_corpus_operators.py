@@ -14,9 +14,10 @@ import pytest
 import tiktoken
 import xxhash
 import zlib
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wicketlake.llm import bpe, exact_dedup, language_model, licenses, mixing, queries, simhash, substring_dedup, topk
+from wicketlake.llm import bpe, exact_dedup, language, language_model, licenses, mixing, queries, simhash, substring_dedup, topk
 from wicketlake.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, block string, word string"
@@ -283,6 +284,18 @@ def test_text_likelihood(docs, texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_language_is_learned_beyond_a_long_header(spark):
+    # Made-up texts in two made-up languages; all open with the same long header.
+    draw = random.Random(4)
+    prose = lambda letters, n: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(n))
+    header = prose("0123456789", 800)
+    rows = [(header + prose(letters, 3000), letters) for letters in ("abcde", "vwxyz") for _ in range(20)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), F.lit(True))
+    bodies = [(prose(letters, 50), letters) for letters in ("abcde", "vwxyz") for _ in range(5)]
+    found = language.identify(spark.createDataFrame(bodies, "text string, lang string"), model).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_learned_queries_on_held_out_rows(spark, sf001):
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     rows = [r for r in queries.document_language(spark, sf001).collect() if r["held_out"] and truth[r["doc_id"]]]

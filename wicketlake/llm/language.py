@@ -14,6 +14,8 @@ from wicketlake.llm.shared import text_bytes
 
 UNITS = 8
 SPAN = 96
+# Spans of one text that training draws from.
+SPANS_OF_TEXT = 42
 # Bytes labelled together, cut into spans.
 BYTES_AT_ONCE = 1 << 19
 UNDETERMINED = "und"
@@ -83,8 +85,8 @@ class ByteTagger:
         return out
 
 
-def train(texts: list[bytes], languages: list[str], steps: int = 400, seed: int = 1) -> ByteTagger:
-    """Fit the network to labelled texts with Adam, on random spans of random texts."""
+def train(texts: list[list[bytes]], languages: list[str], steps: int = 400, seed: int = 1) -> ByteTagger:
+    """Fit the network with Adam to random spans of random texts, each given as a list of its spans."""
     names = sorted(set(languages))
     label = np.searchsorted(names, languages)
     random = np.random.default_rng(seed)
@@ -105,8 +107,7 @@ def train(texts: list[bytes], languages: list[str], steps: int = 400, seed: int
         picked = np.r_[even, random.integers(0, len(texts), 64)]
         x, real = np.zeros((SPAN, len(picked)), np.uint8), np.zeros((SPAN, len(picked)), np.float32)
         for n, i in enumerate(picked):
-            at = random.integers(0, max(1, len(texts[i]) - SPAN + 1))
-            part = np.frombuffer(texts[i][at : at + SPAN], np.uint8)
+            part = np.frombuffer(texts[i][random.integers(0, len(texts[i]))], np.uint8)
             x[: len(part), n] = part
             real[: len(part), n] = 1
         rate = 0.02 * (1 - 0.9 * step / steps)
@@ -137,22 +138,30 @@ def pooled(texts: list[bytes], model: ByteTagger) -> np.ndarray:
     return out / np.maximum(lengths, 1)[:, None]
 
 
+def text_spans(text: str) -> Column:
+    """Spans of a text at places hashed from it, spread over its whole length."""
+    body, seed = F.col(text).cast("binary"), F.xxhash64(text)
+    places = F.greatest(F.octet_length(F.col(text)) - SPAN + 1, F.lit(1))
+    span = lambda n: F.substring(body, (F.pmod(F.xxhash64(seed, n), places) + 1).cast("int"), F.lit(SPAN))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(SPANS_OF_TEXT)), span))
+
+
 def fit(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", most: int = 4000) -> ByteTagger:
     """Train on at most about ``most`` of the rows in ``learn`` that have a text and a language.
 
     The sample is drawn by a hash of the text, so it is spread over all rows.
     Copies count once, so no text can crowd out the others. At most twice
-    ``most`` rows reach the driver, the first 4,096 bytes of each, out of which
-    training draws its spans. Without any such row the model knows no language.
+    ``most`` rows reach the driver, each as spans from all over its text. Without
+    any such row the model knows no language.
     """
     rows = docs.where(learn & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0))
     known = rows.count()
     step = max(1, known // most)
     some = rows.where(F.pmod(F.xxhash64(F.col(text)), F.lit(step)) == 0) if step > 1 else rows
-    sample = some.select(F.substring(F.col(text).cast("binary"), 1, 4096).alias("text"), lang).distinct().limit(2 * most).collect()
+    sample = some.select(text_spans(text).alias("spans"), lang).distinct().limit(2 * most).collect()
     if not sample:
         return ByteTagger([], {})
-    sample = sorted((bytes(r[0]), r[1]) for r in sample)
+    sample = sorted(([bytes(span) for span in r[0]], r[1]) for r in sample)
     return train([r[0] for r in sample], [r[1] for r in sample])
 
 
