@@ -1,4 +1,4 @@
-"""Repeated passages found by factoring each text against an index of all texts."""
+"""Repeated passages found by looking up each window of words among those of all texts."""
 
 from __future__ import annotations
 
@@ -206,12 +206,11 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     one. Windows are judged on the input. ``spans`` lists the removed
     stretches as start and end word; ``kept_text`` joins the rest by blanks.
 
-    Each text is parsed greedily into the longest factors that the index of
-    all texts contains. The index is split into blocks by anchor, a hash that
-    equal windows share; windows under an anchor that very many have are split
-    by their own hash. A factor of at least one window is a repeat, and
-    windows across a factor's ends are looked up like all others. Windows are
-    compared by 64 bits of hash over all their words. Null texts have no words; a null id counts as
+    Each window is looked up by hash among the windows of all texts, and
+    neighbouring repeats are joined. Windows meet in the block of their anchor,
+    a hash that equal windows share; those under an anchor that very many have
+    meet in the block of their own hash. Windows are compared by 64 bits of
+    hash over all their words. Null texts have no words; a null id counts as
     the largest; rows that repeat an id and text share the result of one.
     """
     runs = repeated_runs(docs, doc_id, text).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
