@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.llm import bpe, exact_dedup, language, language_model, licenses, mixing, quality, simhash, substring_dedup, topk
+from wicketlake.llm import (
+    bpe,
+    exact_dedup,
+    fill_middle,
+    graph_search,
+    language,
+    language_model,
+    licenses,
+    mixing,
+    quality,
+    resampling,
+    simhash,
+    substring_dedup,
+    topk,
+)
 from wicketlake.llm.shared import id_remainder
 from wicketlake.sources.tables import read_table
 
@@ -67,3 +81,22 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def license_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases in every document."""
     return licenses.license_scan(read_table(spark, folder, "documents"))
+
+
+def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors that graphs find for every twentieth vector."""
+    return graph_search.nearest(read_table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )
