@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -15,20 +14,28 @@ from pyspark.sql import functions as F
 from wicketlake.llm.shared import text_bytes, written
 
 BUCKETS = 10_000
-# ASCII digits and letters, and every byte of a character beyond ASCII; texts are in lower case by then.
-WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
-BYTES_AT_ONCE = 8 << 20
-WORDS_AT_ONCE = 500_000
+# Ends a text among those joined. No text holds it, as they are in lower case by then.
+SEPARATOR = b"A"
+# ASCII digits and letters and every byte of a character beyond ASCII; or the end of a text.
+WORDS = re.compile(rb"[0-9a-z\x80-\xff]+|A")
+GAP = re.compile(rb"[^0-9a-z\x80-\xff]|$")
+BYTES_AT_ONCE = 1 << 20
+CACHED_WORDS = 200_000
+NO_WORD = 0
 
 
 class Hashes(dict):
-    """The crc32 of each word, and of the word and a blank; starts anew when it is full."""
+    """For each word its crc32, and above those bits that of the word and a blank; starts anew when it is full."""
 
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        if len(self) >= 500_000:
+    def __init__(self):
+        super().__init__({SEPARATOR: NO_WORD})
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
             self.clear()
+            self[SEPARATOR] = NO_WORD
         alone = crc32(word)
-        self[word] = found = (alone, crc32(b" ", alone))
+        self[word] = found = alone | crc32(b" ", alone) << 32
         return found
 
 
@@ -47,22 +54,26 @@ def _batches(column: pa.Array) -> Iterator[list[bytes]]:
 def features(texts: list[bytes], hashes: Hashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Text number and bucket of each word and word pair, and the text number of each word, in parts.
 
-    The texts are joined with a separator that no word holds, and one pass of
-    the pattern finds the words of all of them. Where a word starts tells its
-    text, so pairs that reach into the next text are masked out.
+    The texts are joined with separators, and one pass of the pattern finds the
+    words of all of them. The places of the separators among the words tell
+    each word's text, and pairs that a separator parts are masked out. A very
+    long text is read in parts that end between words.
     """
-    joined = b"\n".join(texts).lower()
-    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    found = WORD_BYTES.finditer(joined)
-    before, owner_before = 0, -1
-    while part := list(islice(found, WORDS_AT_ONCE)):
-        words = [m[0] for m in part]
-        owner = np.searchsorted(begins, np.fromiter((m.start() for m in part), np.int64, len(part)), "right") - 1
-        alone, blank = zip(*map(hashes.__getitem__, words))
-        pairs = np.fromiter(map(crc32, words, (before, *blank)), np.int64, len(words))
-        inside = owner == np.r_[owner_before, owner[:-1]]
-        before, owner_before = blank[-1], owner[-1]
-        yield np.r_[owner, owner[inside]], np.r_[np.array(alone), pairs[inside]] % BUCKETS, owner
+    joined = b"".join(t.lower() + SEPARATOR for t in texts)
+    at = done = 0
+    before = NO_WORD
+    while at < len(joined):
+        end = GAP.search(joined, min(at + BYTES_AT_ONCE, len(joined) - 1)).end()
+        words = WORDS.findall(joined, at, end)
+        found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        blank = np.r_[np.uint64(before), found[:-1]] >> np.uint64(32)
+        pairs = np.fromiter(map(crc32, words, blank.tolist()), np.uint32, len(words))
+        ends = np.flatnonzero(found == NO_WORD)
+        owner = np.searchsorted(ends, np.arange(len(words))) + done
+        real = found != NO_WORD
+        inside = real & np.r_[before != NO_WORD, real[:-1]]
+        yield np.r_[owner[real], owner[inside]], np.r_[found[real].astype(np.uint32), pairs[inside]] % BUCKETS, owner[real]
+        at, done, before = end, done + len(ends), found[-1] if len(found) else before
 
 
 def bucket_counts(texts: DataFrame, text: str = "text") -> np.ndarray:
