@@ -181,6 +181,37 @@ def test_mix_reports_the_words_in_training_order(docs, texts):
     assert firsts == sorted(firsts) and firsts[0] < 0.1 and all(0 <= p < 1 for r in rows for p in r["positions"])
 
 
+@pytest.mark.parametrize("texts", [["a b", "c"], [None, " \n"]])
+def test_sources_without_words(spark, texts):
+    """The source "idle" has only null and blank texts; in the second case no source has a word."""
+    rows = [(n, t, "busy") for n, t in enumerate(texts * 3)] + [(10, None, "idle"), (11, " ", "idle"), (12, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = table(mixing.mix(docs))
+    assert found.keys() == {i for i, *_ in rows}
+    assert all(found[i]["target"] == found[i]["taken"] == 0 for i in (10, 11, 12))
+    kept = Counter(r["doc_id"] for r in mixing.training_order(docs).collect())
+    assert kept.keys() == {i for i, r in found.items() if r["taken"]}
+
+
+def test_training_order_keeps_columns_of_any_name(spark):
+    names = ["spot_id", "training_position", "text_hash", "position", "size", "words", "again", "row", "target"]
+    rows = [(n, "one two three " * n, "web", *names) for n in range(6)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    ordered = mixing.training_order(docs)
+    assert ordered.columns == docs.columns
+    assert {tuple(r)[3:] for r in ordered.collect()} == {tuple(names)}
+
+
+def test_classes_of_all_code_points():
+    """The letters, numbers and white space that the tokenizer library's patterns match."""
+    characters = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    found = bpe.code_point_classes()
+    for kind, pattern in ((bpe.LETTER, r"\p{L}"), (bpe.NUMBER, r"\p{N}"), (bpe.SPACE, r"\s")):
+        coder = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        matched = coder.decode_bytes(coder.encode_ordinary(characters)).decode()
+        assert np.flatnonzero(found == kind).tolist() == [ord(c) for c in matched]
+
+
 def test_tokens_match_the_reference_encoder(spark, docs, texts):
     ranks = bpe.read_ranks()
     coder = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})

@@ -81,7 +81,8 @@ def scheduled(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sourc
     def copy(again: int) -> Column:
         ahead = F.col("begins") + again * F.col("source_size")
         # The share reached at time t is (1 - slope) t + slope t^2; solve it for t.
-        s, d = F.col("slope"), ahead / F.col("target")
+        # A source without words has the target 0 and gives no copies.
+        s, d = F.col("slope"), F.try_divide(ahead, F.col("target"))
         time = 2 * d / ((1 - s) + F.sqrt((1 - s) * (1 - s) + 4 * s * d))
         words = F.least(F.col("size"), F.floor("target") - ahead).cast("long")
         return F.struct(time.alias("position"), words.alias("words"), F.lit(again).alias("again"))
@@ -116,11 +117,13 @@ def training_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     copies = scheduled(docs, doc_id, text, source).select(F.col("doc_id").alias("spot_id"), "text_hash", "size", F.explode("copies").alias("copy"))
     spots = copies.select("spot_id", "text_hash", "size", "copy.*").dropDuplicates(["spot_id", "text_hash", "again"])
-    taken = docs.join(spots, F.col(doc_id).eqNullSafe(F.col("spot_id")) & (F.xxhash64(docs[text]) == F.col("text_hash")))
+    # The documents' own columns stay in a struct, so that their names cannot clash with those of the places.
+    rows, body = docs.select(F.struct("*").alias("row")), F.col("row")[text]
+    taken = rows.join(spots, F.col("row")[doc_id].eqNullSafe(F.col("spot_id")) & (F.xxhash64(body) == F.col("text_hash")))
     # Each part is a word with the white space after it; white space at the start is a part of its own.
-    parts = F.split(docs[text], WORD_STARTS)
-    led = F.when(docs[text].rlike(f"^{WORD}"), 0).otherwise(1)
-    cut = F.when(spots["words"] < spots["size"], F.array_join(F.slice(parts, F.lit(1), (spots["words"] + led).cast("int")), "")).otherwise(docs[text])
-    columns = [cut.alias(c) if c == text else docs[c] for c in docs.columns]
-    ordered = taken.select(*columns, spots["position"].alias("training_position"), "spot_id")
-    return ordered.repartitionByRange("training_position", "spot_id").sortWithinPartitions("training_position", "spot_id").select(*docs.columns)
+    parts = F.split(body, WORD_STARTS)
+    led = F.when(body.rlike(f"^{WORD}"), 0).otherwise(1)
+    cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(parts, F.lit(1), (F.col("words") + led).cast("int")), "")).otherwise(body)
+    columns = [(cut if c == text else F.col("row")[c]).alias(c) for c in docs.columns]
+    ordered = taken.select(F.struct(*columns).alias("row"), "position", "spot_id")
+    return ordered.repartitionByRange("position", "spot_id").sortWithinPartitions("position", "spot_id").select("row.*")
