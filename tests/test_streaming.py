@@ -86,9 +86,7 @@ def test_stream_refresh_matches_batch_refresh(spark, sf001, scratch_dir):
             os.rename(os.path.join(later, f), os.path.join(landing, "later-" + f))
     wh.process_available(parquet_stream(spark, landing, max_files_per_trigger=1))
     got = load_counts([("matches", wh.matches()), ("deliveries", wh.deliveries())])
-    want = refresh.refresh_from_files(
-        spark, files, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "w"), initial_store=raw
-    )
+    want = refresh.refresh_from_files(spark, files, os.path.join(scratch_dir, "batch"), initial_store=raw)
     assert _rows(got) == _rows(want)
     d = wh.deliveries()
     assert d.count() == d.select("delivery_id").distinct().count()
@@ -163,3 +161,31 @@ def test_a_table_folder_by_uri_is_streamed(spark, sf001, scratch_dir):
     stream = SeasonTrendsStream(spark, os.path.join(scratch_dir, "state"))
     stream.process_available(parquet_stream(spark, f"file:{folder}"))
     assert stream.per_match().count() > 0
+
+
+def test_landing_health_with_a_late_file_after_a_restart(spark, scratch_dir):
+    from wicketlake.streaming.health import LandingHealthStream
+
+    # Made-up landing files of two days; the last is late for the first day and lands after a restart.
+    day = lambda d, hour: datetime.datetime(2024, 5, d, hour, tzinfo=datetime.timezone.utc)
+    early = [
+        ("1.json", "{}", day(1, 0)), ("2.json", "[1]", day(1, 23)), ("x.json", "", day(1, 5)), ("3.json", "", day(2, 0)),
+        ("01.json", "{}", day(2, 1)), ("4.txt", "{}", day(3, 1)), ("old/5.json", "{}", day(3, 1)),
+    ]
+    late = [("6.json", "{}", day(1, 12)), ("y.json", "{}", day(4, 12))]
+    frame = lambda rows: spark.createDataFrame(rows, "path string, body string, modified_at timestamp")
+    landing = os.path.join(scratch_dir, "files")
+    os.makedirs(landing)
+    _write_parts(frame(early), landing, [F.col("path") < "2", F.col("path") >= "2"])
+    health = LandingHealthStream(spark, os.path.join(scratch_dir, "health"))
+    health.process_available(parquet_stream(spark, landing, max_files_per_trigger=1))
+    assert health.compact() == 1
+    frame(late).coalesce(1).write.mode("append").parquet(landing)
+    again = LandingHealthStream(spark, os.path.join(scratch_dir, "health"))
+    again.process_available(parquet_stream(spark, landing))
+    again.process_available(parquet_stream(spark, landing))
+    # day, read, accepted, bad name, bad body, empty
+    assert sorted((r["day"].day, *tuple(r)[1:]) for r in again.per_day().collect()) == [(1, 4, 2, 1, 1, 1), (2, 2, 1, 0, 1, 1), (4, 1, 0, 1, 0, 0)]
+    assert sorted((r["path"], r["reason"], r["size_bytes"]) for r in again.rejected().collect()) == [
+        ("2.json", "bad_body", 3), ("3.json", "bad_body", 0), ("x.json", "bad_name", 0), ("y.json", "bad_name", 2),
+    ]

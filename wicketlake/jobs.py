@@ -8,13 +8,17 @@ builds, streams) write under the session's shared work folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wicketlake.operators import build, constraints, documents, maintenance
-from wicketlake.plans import dashboard, finals, margins, phases, players, seasons, teams, venues, views
+from wicketlake.operators import build, compare, constraints, documents, maintenance, merge
+from wicketlake.plans import dashboard, finals, innings, margins, phases, players, seasons, teams, venues, views
 from wicketlake.sources import landing, rawstore, refresh, warehouse
-from wicketlake.sources.tables import new_run_folder, read_table, table_path, work_root
+from wicketlake.sources.tables import new_run_folder, read_table, table_path, work_root, written
 from wicketlake.streaming import files as stream_files
+from wicketlake.streaming import health as streaming_health
 from wicketlake.streaming import ingest as streaming_ingest
 from wicketlake.streaming import trends as streaming_trends
 
@@ -116,6 +120,36 @@ def close_finishes(spark, folder):
     return margins.close_finishes(_matches(spark, folder))
 
 
+def orange_cap_top_n(spark, folder):
+    work_root(spark)  # the positions are checkpointed there
+    return players.leaderboard_positions(orange_cap(spark, folder))
+
+
+# Each innings ball by ball.
+def innings_progress(spark, folder):
+    return innings.innings_progress(_deliveries(spark, folder))
+
+
+def chase_win_rates(spark, folder):
+    return innings.chase_win_rates(_matches(spark, folder), _deliveries(spark, folder))
+
+
+def batting_scorecards(spark, folder):
+    return innings.batting_scorecards(_deliveries(spark, folder))
+
+
+def bowling_scorecards(spark, folder):
+    return innings.bowling_scorecards(_deliveries(spark, folder))
+
+
+def partnerships(spark, folder):
+    return innings.partnerships(_deliveries(spark, folder))
+
+
+def batter_bowler_matchups(spark, folder):
+    return innings.batter_bowler_matchups(_deliveries(spark, folder))
+
+
 # Report measures.
 def tournament_totals(spark, folder):
     return dashboard.tournament_totals(season_trends(spark, folder))
@@ -236,7 +270,9 @@ def build_warehouse(spark, folder):
 
 def season_trends_from_raw_docs(spark, folder):
     docs = documents.loadable_documents(_raw(spark, folder))
-    return seasons.season_trends(build.build_matches(docs), build.deliveries_without_ids(docs))
+    season = build.date_and_season(F.col("info"))[0].alias("season")
+    per_match = build.flatten_deliveries(docs, season).groupBy("match_id", "season").agg(*seasons.ball_sums())
+    return seasons.season_board(per_match.withColumn("copies", F.lit(1)))
 
 
 def team_performance_from_raw_docs(spark, folder):
@@ -250,14 +286,14 @@ def warehouse_constraint_check(spark, folder):
 
 
 def quarantine_violations(spark, folder):
-    work_root(spark)
+    """List every violation, and write both tables split by status; the clean parts can be loaded together."""
     m, d = _matches(spark, folder), _deliveries(spark, folder)
-    violations = constraints.quarantine_violations(m, d).checkpoint()
+    violations = written(constraints.quarantine_violations(m, d), "violations")
     out = new_run_folder(spark, "quarantine")
-    for name, df, key in (("cricket_matches", m, "match_id"), ("deliveries", d, "delivery_id")):
-        # One pass writes two tables: <out>/<name>/status=clean and status=quarantined.
-        marked = constraints.mark_quarantine(df, key, violations, name)
-        marked.write.partitionBy("status").parquet(f"{out}/{name}")
+    # One pass writes the parts of a table: <out>/<table>/status=clean, status=quarantined...
+    constraints.mark_quarantine(m, "match_id", violations, "cricket_matches").write.partitionBy("status").parquet(f"{out}/cricket_matches")
+    balls = constraints.mark_quarantine(d, "delivery_id", violations, "deliveries")
+    constraints.set_aside_with_match(balls, violations).write.partitionBy("status").parquet(f"{out}/deliveries")
     return violations
 
 
@@ -295,12 +331,37 @@ def refresh_from_files(spark, folder):
     return refresh.refresh_from_files(
         spark,
         _files(spark, folder),
-        new_run_folder(spark, "raw_store"),
-        new_run_folder(spark, "warehouse"),
+        new_run_folder(spark, "lasting"),
         initial_store=_raw(spark, folder),
     )
 
 
+def recurring_refresh(spark, folder, split=datetime(2020, 1, 1, tzinfo=timezone.utc)):
+    """Three runs on lasting tables: files modified before ``split``, all others, and those once more."""
+    files = _files(spark, folder)
+    early, late = files.where(F.col("modified_at") < F.lit(split)), files.where(F.col("modified_at") >= F.lit(split))
+    return refresh.refresh_in_runs(spark, [early, late, late], new_run_folder(spark, "lasting"), _raw(spark, folder))
+
+
+def correction_report(spark, folder):
+    winners = landing.winning_files(landing.accepted_files(landing.classify_files(_files(spark, folder))))
+    raw = _raw(spark, folder).select("match_id", "doc")
+    sent = written(winners.select("match_id", "doc"), "sent-documents").join(raw.select("match_id"), "match_id", "left_semi")
+    return compare.correction_report(documents.loadable_documents(raw), documents.loadable_documents(sent))
+
+
+def merge_export_into_warehouse(spark, folder):
+    """Merge the flat export into the store's tables, write both, and report every match with its balls."""
+    docs = documents.loadable_documents(_raw(spark, folder))
+    built = written(build.build_matches(docs), "store-matches"), written(build.build_deliveries(docs), "store-balls")
+    merged = merge.merge_export(*built, _matches(spark, folder), _deliveries(spark, folder))
+    root = new_run_folder(spark, "merged")
+    matches = written(merged.matches, "merged-matches")
+    warehouse.seed_warehouse(spark, root, matches, merged.deliveries)
+    merged.set_aside.write.parquet(f"{root}/set_aside/deliveries")
+    return merge.merge_summary(matches, warehouse.current_tables(spark, root)[1])
+
+
 def upsert_warehouse_from_files(spark, folder):
     raw = _raw(spark, folder)
     root = new_run_folder(spark, "warehouse")
@@ -328,3 +389,9 @@ def stream_refresh_warehouse(spark, folder):
     wh.start_from(_raw(spark, folder))
     wh.process_available(stream_files.parquet_stream(spark, table_path(folder, "match_files")))
     return maintenance.load_counts([("matches", wh.matches()), ("deliveries", wh.deliveries())])
+
+
+def stream_landing_health(spark, folder):
+    health = streaming_health.LandingHealthStream(spark, new_run_folder(spark, "landing_health_stream"))
+    health.process_available(stream_files.parquet_stream(spark, table_path(folder, "match_files")))
+    return health.per_day()

@@ -14,6 +14,7 @@ from wicketlake.functions.measures import (
     ratio,
     runs_excluding_extras,
 )
+from wicketlake.operators.ids import dense_offsets
 from wicketlake.plans.shared import match_context
 
 
@@ -24,21 +25,31 @@ def batting_per_match(d: DataFrame) -> DataFrame:
     the next stage, and both stages combine map-side, so a batter holding a
     large share of the balls does not overload one task.
     """
-    return d.groupBy("batter", "match_id").agg(
+    return d.groupBy("batter", "match_id").agg(*batting_sums())
+
+
+def batting_sums() -> list[F.Column]:
+    """The aggregates of :func:`batting_per_match`."""
+    return [
         F.sum("batsman_runs").cast("long").alias("runs"),
         F.count("ball").alias("balls"),
         count_where(F.col("batsman_runs") == 4).alias("fours"),
         count_where(F.col("batsman_runs") == 6).alias("sixes"),
-    )
+    ]
 
 
 def bowling_per_match(d: DataFrame) -> DataFrame:
     """Per (bowler, match_id): credited wickets, runs excluding extras, legal balls."""
-    return d.groupBy("bowler", "match_id").agg(
+    return d.groupBy("bowler", "match_id").agg(*bowling_sums())
+
+
+def bowling_sums() -> list[F.Column]:
+    """The aggregates of :func:`bowling_per_match`."""
+    return [
         count_where(is_credited_wicket()).alias("wickets"),
         F.sum(runs_excluding_extras()).cast("long").alias("conceded"),
         count_where(is_legal_ball()).alias("legal_balls"),
-    )
+    ]
 
 
 def orange_cap(d: DataFrame, min_runs: int = 1000) -> DataFrame:
@@ -81,9 +92,27 @@ def bowling_board(per: DataFrame, min_wickets: int = 50) -> DataFrame:
     ).orderBy(F.col("wickets").desc_nulls_first(), asc_nulls_last("bowler"))
 
 
+def leaderboard_positions(board: DataFrame) -> DataFrame:
+    """A batting leaderboard with each batter's ``position``: most runs first, then by name.
+
+    Positions come from running counts over ranges of the order, so a long
+    leaderboard is never numbered on one task.
+    """
+    others = [c for c in board.columns if c not in ("total_runs", "batter")]
+    place = F.struct((-F.col("total_runs")).alias("order"), F.col("batter").isNull().alias("unnamed"), "batter", "total_runs", *others)
+    partitions = int(board.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = dense_offsets(board.select(place.alias("place"), F.lit(1).alias("n")), "place", "n", partitions)
+    return placed.select((F.col("offset") + 1).cast("int").alias("position"), *(F.col(f"place.{c}") for c in board.columns)).orderBy("position")
+
+
 def orange_cap_by_season(m: DataFrame, d: DataFrame) -> DataFrame:
     """The single top run-scorer of each season (no minimum)."""
-    per = batting_per_match(d).join(match_context(m, "season"), "match_id")
+    return season_top_batters(m, batting_per_match(d))
+
+
+def season_top_batters(m: DataFrame, per_match: DataFrame) -> DataFrame:
+    """The top run-scorer of each season from rows of :func:`batting_per_match`."""
+    per = per_match.join(match_context(m, "season"), "match_id")
     season = per.groupBy("season", "batter").agg(
         F.sum(F.col("runs") * F.col("copies")).alias("total_runs"),
         F.count(F.lit(1)).alias("matches_played"),
@@ -105,7 +134,12 @@ def orange_cap_by_season(m: DataFrame, d: DataFrame) -> DataFrame:
 def purple_cap_by_season(m: DataFrame, d: DataFrame) -> DataFrame:
     """The single top wicket-taker of each season; a tie goes to the lower
     rounded economy, then to the bowler name."""
-    per = bowling_per_match(d).join(match_context(m, "season"), "match_id")
+    return season_top_bowlers(m, bowling_per_match(d))
+
+
+def season_top_bowlers(m: DataFrame, per_match: DataFrame) -> DataFrame:
+    """The top wicket-taker of each season from rows of :func:`bowling_per_match`."""
+    per = per_match.join(match_context(m, "season"), "match_id")
     season = per.groupBy("season", "bowler").agg(
         F.sum(F.col("wickets") * F.col("copies")).alias("wickets"),
         F.count(F.lit(1)).alias("matches_played"),

@@ -11,12 +11,17 @@ from wicketlake.plans.shared import match_context
 
 def balls_per_match(d: DataFrame) -> DataFrame:
     """Per match_id: runs, fours, sixes and legal balls of all its balls."""
-    return d.groupBy("match_id").agg(
+    return d.groupBy("match_id").agg(*ball_sums())
+
+
+def ball_sums() -> list[F.Column]:
+    """The aggregates of :func:`balls_per_match`."""
+    return [
         F.sum("total_runs").cast("long").alias("runs"),
         count_where(F.col("batsman_runs") == 4).alias("fours"),
         count_where(F.col("batsman_runs") == 6).alias("sixes"),
         count_where(is_legal_ball()).alias("legal_balls"),
-    )
+    ]
 
 
 def season_totals(per_match: DataFrame, m: DataFrame) -> DataFrame:
@@ -26,7 +31,11 @@ def season_totals(per_match: DataFrame, m: DataFrame) -> DataFrame:
     matches without balls are absent.  Split out so that the streaming
     version can feed it per-match totals kept in its own state.
     """
-    rows = per_match.join(match_context(m, "season"), "match_id")
+    return season_board(per_match.join(match_context(m, "season"), "match_id"))
+
+
+def season_board(rows: DataFrame) -> DataFrame:
+    """Season trends from per-match totals that know their season and number of match rows."""
     season = rows.groupBy("season").agg(
         F.count(F.lit(1)).alias("total_matches"),
         F.sum(F.col("runs") * F.col("copies")).alias("total_runs"),

@@ -95,7 +95,7 @@ def assign_match_ids(files: DataFrame) -> DataFrame:
 
 
 def classify_files(files: DataFrame) -> DataFrame:
-    """Every read file with match_id, the stored form of its document, and a reason.
+    """Every read file with its size, match_id, the stored form of its document, and a reason.
 
     ``reason`` is NULL for an accepted file, ``'bad_name'`` when the stem is
     not ASCII digits, else ``'bad_body'`` when the body is not one JSON object
@@ -110,6 +110,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         "path",
         "modified_at",
         "body",
+        F.octet_length("body").alias("size_bytes"),
         F.when(digits, stem.try_cast("long")).alias("match_id"),
     )
     # A body that is not valid UTF-8 was read as NULL.
@@ -118,14 +119,15 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
     candidates = named.filter(F.col("match_id").isNotNull() & looks_like_object)
     parsed = candidates.select(
-        "path", "modified_at", "match_id", with_match_id(F.col("body"), "match_id").alias("doc")
+        "path", "modified_at", "size_bytes", "match_id", with_match_id(F.col("body"), "match_id").alias("doc")
     ).select(
-        "path", "modified_at", "match_id", "doc",
+        "path", "modified_at", "size_bytes", "match_id", "doc",
         F.when(F.col("doc").isNull(), F.lit(BAD_BODY)).alias("reason"),
     )
     others = named.filter(~(F.col("match_id").isNotNull() & looks_like_object)).select(
         "path",
         "modified_at",
+        "size_bytes",
         "match_id",
         F.lit(None).cast("string").alias("doc"),
         F.when(F.col("match_id").isNull(), F.lit(BAD_NAME)).otherwise(F.lit(BAD_BODY)).alias("reason"),

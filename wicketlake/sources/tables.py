@@ -44,3 +44,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under :func:`work_root`."""
     return os.path.join(work_root(spark), "wicketlake", job, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh run folder and read it back, which cuts its lineage."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,6 +20,8 @@ logs of later batches, so read cost does not grow with the stream's age.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from wicketlake.operators.build import assign_delivery_ids, build_deliveries, bu
 from wicketlake.operators.documents import loadable_documents
 from wicketlake.sources import landing
 from wicketlake.streaming.files import batch_folder, run_available
+from wicketlake.streaming.log import BatchLog
 
 
 def _rank(ts: F.Column, path: F.Column) -> F.Column:
@@ -44,76 +47,23 @@ def _base_rank() -> F.Column:
     )
 
 
-class _RankedLog:
-    """Rows with a ``rank``: a base, per-batch logs, and compacted snapshots.
-
-    The live rows are those of the newest committed snapshot plus the logs
-    of later batches, or the base plus every log before any snapshot.  A
-    snapshot only adds a folder; nothing written earlier is removed.
-    """
+class _RankedLog(BatchLog):
+    """Batches of rows with a ``rank``, on top of a base of rows that rank below them."""
 
     def __init__(self, spark: SparkSession, root: str, commits: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commits = commits
+        super().__init__(spark, root, commits)
         self.base = f"{self.root}/base"
-        self.log = f"{self.root}/log"
-        self.snapshots = f"{self.root}/snapshots"
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        if not self.exists(folder):
-            return []
-        names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
-
-    def last_commit(self) -> int:
-        """The newest batch whose writes are all complete, -1 before the first."""
-        return max(self._numbered(self.commits, "batch"), default=-1)
-
-    def commit(self, batch_id: int) -> None:
-        """Make the batch visible in every log that shares these commits."""
-        self._fs.mkdirs(self._path(batch_folder(self.commits, batch_id)))
-
-    def snapshot(self) -> int | None:
-        """Batch id covered by the newest committed snapshot, or None."""
-        done = [
-            b for b in self._numbered(self.snapshots, "upto")
-            if self.exists(f"{self.snapshots}/upto={b:012d}/_committed")
-        ]
-        return done[-1] if done else None
 
     def write_base(self, rows: DataFrame) -> None:
-        if not self.exists(self.base):
-            rows.write.parquet(self.base)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(batch_folder(self.log, batch_id))
+        if not self.exists(f"{self.base}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(self.base)
 
     def rows(self, columns: list[str]) -> DataFrame:
-        """Live rows (``columns`` plus rank) of committed batches."""
-        upto = self.snapshot()
-        if upto is None:
-            out = self.spark.read.parquet(self.base).select(*columns, _base_rank().alias("rank"))
-            after = -1
-        else:
-            out = self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}").select(*columns, "rank")
-            after = upto
-        last = self.last_commit()
-        if last > after:
-            log = self.spark.read.parquet(self.log).filter(F.col("batch").between(after + 1, last))
-            out = out.unionByName(log.select(*columns, "rank"))
-        return out
-
-    def write_snapshot(self, rows: DataFrame, upto: int) -> None:
-        folder = f"{self.snapshots}/upto={upto:012d}"
-        rows.write.mode("overwrite").parquet(folder)
-        self._fs.create(self._path(f"{folder}/_committed"), True).close()
+        """Live rows (``columns`` plus rank) of the base, or of a snapshot, and of the batches since."""
+        out = [part.select(*columns, "rank") for part in self.parts()]
+        if self.snapshot() is None:
+            out.append(self.spark.read.parquet(self.base).select(*columns, _base_rank().alias("rank")))
+        return reduce(DataFrame.unionByName, out)
 
 
 class StreamingRawStore:
@@ -180,6 +130,10 @@ class StreamingRawStore:
         return last
 
 
+def _largest_id(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).agg(F.max("delivery_id")).first()[0] or 0
+
+
 class StreamingWarehouse:
     """Matches and deliveries kept current from a stream of landing files."""
 
@@ -195,14 +149,14 @@ class StreamingWarehouse:
     def start_from(self, raw: DataFrame) -> None:
         """Store ``raw`` and build the starting tables from it (once)."""
         self.store.start_from(raw)
-        if not self.ball_rows.exists(self.ball_rows.base):
-            docs = loadable_documents(raw.select("match_id", "doc"))
-            self.match_rows.write_base(build_matches(docs))
-            self.ball_rows.write_base(build_deliveries(docs))
+        docs = loadable_documents(raw.select("match_id", "doc"))
+        self.match_rows.write_base(build_matches(docs))
+        self.ball_rows.write_base(build_deliveries(docs))
 
-    def _max_delivery_id(self):
-        ids = self.ball_rows.rows(["delivery_id"])
-        return ids.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).scalar()
+    def _highest_id(self) -> int:
+        """The largest delivery id given out so far, as noted with the newest commit."""
+        noted = self.ball_rows.last_note()
+        return int(noted) if noted else _largest_id(self.spark, self.ball_rows.base)
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         """Write the store and both tables, then commit them together; a committed batch is skipped."""
@@ -215,10 +169,11 @@ class StreamingWarehouse:
         docs = loadable.join(newest.select("match_id", "n.modified_at", "n.path"), ["match_id", "modified_at", "path"], "left_semi").checkpoint()
         rank = docs.select("match_id", _rank(F.col("modified_at"), F.col("path")).alias("rank"))
         self.match_rows.write_batch(build_matches(docs).join(rank, "match_id"), batch_id)
-        base_id = self._max_delivery_id()
-        balls = assign_delivery_ids(flatten_deliveries(docs), start=base_id).join(rank, "match_id")
+        highest = self._highest_id()
+        balls = assign_delivery_ids(flatten_deliveries(docs), start=highest).join(rank, "match_id")
         self.ball_rows.write_batch(balls, batch_id)
-        self.store.entries.commit(batch_id)
+        newest_ids = _largest_id(self.spark, batch_folder(self.ball_rows.log, batch_id))
+        self.store.entries.commit(batch_id, str(max(highest, newest_ids)))
 
     def process_available(self, files: DataFrame) -> None:
         """Apply every landing file available now, then stop."""

@@ -10,77 +10,46 @@ so it equals the batch query whatever the batching or restarts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.plans.seasons import balls_per_match, season_totals
-from wicketlake.streaming.files import batch_folder, run_available
+from wicketlake.streaming.files import run_available
+from wicketlake.streaming.log import BatchLog
 
 
 class SeasonTrendsStream:
     """Streaming season trends with state under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partials = f"{self.root}/partials"
-        self.snapshots = f"{self.root}/snapshots"
-        self.checkpoint = f"{self.root}/checkpoint"
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.totals = BatchLog(spark, root)
+        self.checkpoint = f"{self.totals.root}/checkpoint"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        balls_per_match(batch).write.mode("overwrite").parquet(batch_folder(self.partials, batch_id))
+        if batch_id > self.totals.last_commit():
+            self.totals.write_batch(balls_per_match(batch), batch_id)
+            self.totals.commit(batch_id)
 
     def process_available(self, balls: DataFrame) -> None:
         """Run the stream of ``balls`` over everything available, then stop."""
         run_available(balls.writeStream.foreachBatch(self._write_batch), self.checkpoint)
 
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        if not self._fs.exists(self._path(folder)):
-            return []
-        names = [st.getPath().getName() for st in self._fs.listStatus(self._path(folder)) if st.isDirectory()]
-        found = (int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
-        # Spark marks a folder when its write has finished.
-        return sorted(n for n in found if self._fs.exists(self._path(f"{folder}/{prefix}={n:012d}/_SUCCESS")))
-
-    def _snapshot(self) -> int | None:
-        done = [
-            b for b in self._numbered(self.snapshots, "upto")
-            if self._fs.exists(self._path(f"{self.snapshots}/upto={b:012d}/_committed"))
-        ]
-        return done[-1] if done else None
-
     def per_match(self) -> DataFrame:
         """Per-match totals of every ball processed so far."""
-        upto = self._snapshot()
-        parts = self.spark.createDataFrame(
-            [], "match_id bigint, runs bigint, fours bigint, sixes bigint, legal_balls bigint"
-        )
-        if upto is not None:
-            parts = parts.unionByName(self.spark.read.parquet(f"{self.snapshots}/upto={upto:012d}"))
-        done = self._numbered(self.partials, "batch")
-        if done:
-            later = self.spark.read.parquet(self.partials).filter(F.col("batch").between(0 if upto is None else upto + 1, done[-1]))
-            parts = parts.unionByName(later.drop("batch"))
-        return parts.groupBy("match_id").agg(
-            F.sum("runs").alias("runs"),
-            F.sum("fours").alias("fours"),
-            F.sum("sixes").alias("sixes"),
-            F.sum("legal_balls").alias("legal_balls"),
-        )
+        names = ["runs", "fours", "sixes", "legal_balls"]
+        none = self.totals.spark.createDataFrame([], f"match_id bigint, {', '.join(f'{n} bigint' for n in names)}")
+        return reduce(DataFrame.unionByName, self.totals.parts(), none).groupBy("match_id").agg(*(F.sum(n).alias(n) for n in names))
 
     def compact(self) -> int | None:
         """Snapshot the per-match totals up to the last processed batch, so
         later reads skip the partials it covers.  Returns the batch id."""
-        batches = self._numbered(self.partials, "batch")
-        if not batches:
+        last = self.totals.last_commit()
+        if last < 0:
             return None
-        folder = f"{self.snapshots}/upto={batches[-1]:012d}"
-        self.per_match().write.mode("overwrite").parquet(folder)
-        self._fs.create(self._path(f"{folder}/_committed"), True).close()
-        return batches[-1]
+        self.totals.write_snapshot(self.per_match(), last)
+        return last
 
     def result(self, m: DataFrame) -> DataFrame:
         """Season trends over every ball processed so far and matches ``m``."""
