@@ -67,8 +67,9 @@ def test_exact_groups(docs, texts):
 
 
 def test_index_directory_splits_full_buckets(docs):
-    buckets = exact_dedup.build_index(docs, capacity=10).groupBy("bucket").count().collect()
-    assert len(buckets) > 8 and max(r["count"] for r in buckets) <= 10
+    places = exact_dedup.directory(docs, capacity=10)
+    buckets = exact_dedup.build_index(docs, places).groupBy("bucket").count().collect()
+    assert places.count() == 4096 and len(buckets) > 8 and max(r["count"] for r in buckets) <= 10
 
 
 def test_nearest_vectors(spark):
