@@ -86,6 +86,15 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_repeated_and_few_vectors(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 1)
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (100, [3.0, 0.0]), (100, [2.0, 9.0]), (7, [1.0, 1.0]), (8, [1.0]), (9, []), (None, [1.0, 1.0])]
+    found = topk.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    scale = 1024 * 1024
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 3 * scale), (0, 2, 100, 3 * scale), (100, 1, 0, 3 * scale), (100, 2, 7, 3 * scale)]
+
+
 def test_repeated_passages(docs, texts):
     seen, found = set(), table(substring_dedup.repeat_digest(docs))
     for i, t in texts:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,45 +9,54 @@ from pyspark.sql import functions as F
 
 from wicketlake.llm.shared import written
 
-QUERIES_AT_ONCE = 4096
+# Queries and rows that meet in one task.
+QUERIES_PER_BLOCK = 16_384
+ROWS_PER_BLOCK = 8192
+# What a task compares at a time.
+QUERIES_AT_ONCE = 512
 ROWS_AT_ONCE = 2048
 DIMENSIONS_AT_ONCE = 16
 
 
 def quantised(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", scale: int = 1024) -> DataFrame:
-    """vec_id and floor(scale * x) of every component; vectors with null or non-finite parts are left out."""
+    """vec_id and floor(scale * x) of every component; vectors with null or non-finite parts are left out.
+
+    Of rows that repeat an id, the one with the greatest vector is taken.
+    """
     x = F.col(embedding).cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     whole = F.transform(x, lambda v: F.floor(v * scale).cast("double"))
-    return vectors.where(x.isNotNull() & ~bad & F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("vector"))
+    rows = vectors.where(x.isNotNull() & ~bad & F.col(vec_id).isNotNull())
+    return rows.groupBy(F.col(vec_id).cast("long").alias("vec_id")).agg(F.max(whole).alias("vector"))
+
 
+def _vertical(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors with one row per dimension, and for each dimension the length of what is left from there on."""
+    column = table.column("vector").combine_chunks()
+    values = np.ascontiguousarray(column.flatten().to_numpy().reshape(len(column), -1).T)
+    rest = np.sqrt(np.cumsum((values * values)[::-1], axis=0)[::-1])
+    return table.column("vec_id").to_numpy(), values, np.r_[rest, np.zeros((1, len(column)))]
 
-def _best(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int):
+
+def _best(queries: tuple, rows: tuple, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, row, score) of the rows that can be among each query's k best; raises ``floor``.
 
-    Columns are read block by block. After each block a pair's score can grow
-    by at most the product of the two vectors' remaining lengths, so pairs
-    that cannot reach the query's k-th best score so far are dropped.
+    Dimensions are added up block by block. After each block a pair's score
+    can grow by at most the product of the two vectors' remaining lengths, so
+    pairs that cannot reach the query's k-th best score so far are dropped.
     """
-    width = queries.shape[1]
-    starts = range(0, width, DIMENSIONS_AT_ONCE)
-    tail = lambda m: np.sqrt(np.cumsum((m * m)[:, ::-1], axis=1)[:, ::-1])
-    query_rest, row_rest = tail(queries), tail(rows)
-    score = None
-    for start in starts:
-        end = min(start + DIMENSIONS_AT_ONCE, width)
-        if score is None:
-            partial = queries[:, :end] @ rows[:, :end].T
-            rest = np.outer(query_rest[:, end], row_rest[:, end]) if end < width else 0
-            q, r = np.nonzero((partial + rest * (1 + 1e-9) >= floor[:, None]) & (query_ids[:, None] != ids[None, :]))
-            score = partial[q, r]
-        else:
-            for at in range(0, len(q), 1 << 18):
-                part = slice(at, at + (1 << 18))
-                score[part] += np.einsum("ij,ij->i", queries[q[part], start:end], rows[r[part], start:end])
-            rest = query_rest[q, end] * row_rest[r, end] if end < width else 0
-            stay = score + rest * (1 + 1e-9) >= floor[q]
-            q, r, score = q[stay], r[stay], score[stay]
+    (query_ids, query, query_rest), (ids, row, row_rest) = queries, rows
+    end = min(DIMENSIONS_AT_ONCE, len(query))
+    partial = query[:end].T @ row[:end]
+    reach = partial + np.outer(query_rest[end], row_rest[end]) * (1 + 1e-9)
+    q, r = np.nonzero((reach >= floor[:, None]) & (query_ids[:, None] != ids[None, :]))
+    score = partial[q, r]
+    for start in range(end, len(query), DIMENSIONS_AT_ONCE):
+        end = min(start + DIMENSIONS_AT_ONCE, len(query))
+        for dimension in range(start, end):
+            score += query[dimension][q] * row[dimension][r]
+        stay = score + query_rest[end][q] * row_rest[end][r] * (1 + 1e-9) >= floor[q]
+        q, r, score = q[stay], r[stay], score[stay]
     order = np.lexsort((ids[r], -score, q))
     q, r, score = q[order], r[order], score[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
@@ -58,45 +65,45 @@ def _best(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.
     return q[place < k], r[place < k], score[place < k]
 
 
+def _slice(block: tuple, start: int, size: int) -> tuple:
+    part = slice(start, start + size)
+    return block[0][part], block[1][:, part], block[2][:, part]
+
+
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank, vec_id, score: each query's ``k`` highest inner products.
 
     Both tables hold vec_id and vector as made by :func:`quantised`. A row is
     never its own query's result; ties go to the smaller vec_id; fewer rows
-    than ``k`` give them all. Scores are exact while they stay below 2**53.
-    Vectors of another length than the query take no part. Queries are sent
-    to the tasks ``QUERIES_AT_ONCE`` at a time, whatever their number.
+    than ``k`` give them all; without queries or rows there are no results.
+    Scores are exact while they stay below 2**53. Vectors of another length
+    than the query take no part.
+
+    Queries and rows are dealt into blocks, and each pair of blocks is a group
+    of its own, so memory is bounded and no vector passes through the driver.
     """
-    spark = rows.sparkSession
-    counted = queries.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)).alias("hash")).count()
-    order = Window.partitionBy("width").orderBy("hash").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = counted.withColumn("block", F.floor((F.sum("count").over(order) - 1) / QUERIES_AT_ONCE))
-    bounds = blocks.groupBy("width", "block").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).collect()
-    found = None
-    for width, _, low, high in bounds:
-        own = (F.size("vector") == width) & F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)).between(low, high)
-        block = queries.where(own).toPandas()
-        if not width:
-            continue
-        sent = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), np.array(block["vector"].tolist())))
-
-        def search(batches: Iterator[pa.RecordBatch], sent=sent, width=width) -> Iterator[pa.RecordBatch]:
-            query_ids, matrix = sent.value
-            floor = np.full(len(query_ids), -np.inf)
-            for batch in batches:
-                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                    part = batch.slice(at, ROWS_AT_ONCE)
-                    ids = part.column(0).to_numpy()
-                    values = part.column(1).flatten().to_numpy().reshape(len(ids), width)
-                    for first in range(0, len(query_ids), 512):
-                        some = slice(first, first + 512)
-                        q, r, score = _best(ids, values, query_ids[some], matrix[some], floor[some], k)
-                        yield pa.RecordBatch.from_arrays([pa.array(query_ids[some][q]), pa.array(ids[r]), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"])
-
-        part = rows.where(F.size("vector") == width).mapInArrow(search, "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    query_blocks, row_blocks = queries.count() // QUERIES_PER_BLOCK + 1, rows.count() // ROWS_PER_BLOCK + 1
+    key = ["width", "query_block", "row_block"]
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        block, all_others = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.sequence(F.lit(0), F.lit(others - 1))
+        return df.where(F.size("vector") > 0).select(F.size("vector").alias("width"), block.alias(own), F.explode(all_others).alias(other), "vec_id", "vector").groupBy(*key)
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 3]
+        if len(asked) and len(offered):
+            wanted, given = _vertical(asked), _vertical(offered)
+            for first in range(0, len(asked), QUERIES_AT_ONCE):
+                some = _slice(wanted, first, QUERIES_AT_ONCE)
+                floor = np.full(len(some[0]), -np.inf)
+                for at in range(0, len(offered), ROWS_AT_ONCE):
+                    part = _slice(given, at, ROWS_AT_ONCE)
+                    q, r, score = _best(some, part, floor, k)
+                    found.append((some[0][q], part[0][r], score.astype(np.int64)))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    pairs = dealt(queries, "query_block", query_blocks, "row_block", row_blocks).cogroup(dealt(rows, "row_block", row_blocks, "query_block", query_blocks))
+    found = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
