@@ -325,6 +325,54 @@ def test_text_likelihood(docs, texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_tables_agree_with_seating_one_by_one():
+    random = np.random.default_rng(0)
+    for customers, pull in ((2, 0.3), (40, 0.8), (5000, 0.02), (5000, 3.0)):
+        singly = []
+        for _ in range(300):
+            tables = 1
+            for seated in range(1, customers):
+                tables += random.random() < pull / (seated - language_model.DISCOUNT * tables + pull)
+            singly.append(tables)
+        grouped = language_model.seated(np.full(20_000, customers), np.full(20_000, pull), random)
+        assert grouped.mean() == pytest.approx(np.mean(singly), rel=0.08)
+
+
+def test_word_model_against_a_plain_version(spark, docs, texts):
+    rows = docs.selectExpr("0 as block", "doc_id", "doc_id % 7 <> 2 as learn", "cast(text as binary) as text")
+    model = language_model.fit(rows)
+    alone = {bytes(r["word"]): r["model"] for r in model.words.collect()}
+    known = {bytes(r["word"]) for r in model.words.where("c > 0").collect()}
+    # All words learned take less than everything; a word for each spelling never seen shares the rest.
+    assert 0.5 < sum(10 ** alone[w] for w in known) < 1
+    classes, gain = model.following.classes, model.following.gain
+    share = np.array([10 ** alone[w] for w in classes])
+    share = np.r_[share, 1 - share.sum()]
+    assert len(classes) == len(gain) - 1 and (10.0**gain @ share) == pytest.approx(np.ones(len(gain)), rel=1e-4)
+    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    found = table(language_model.score_texts(docs, F.expr("doc_id % 7 <> 2")))
+    for i, t in texts:
+        score, before = 0.0, b""
+        for word in [*(w.encode() for w in words(lower(t))), b""]:
+            score += alone[word] + float(gain[classes.get(before, -1), classes.get(word, -1)])
+            before = word
+        assert found[i]["score"] == pytest.approx(score, rel=1e-6)
+
+
+def test_word_order_and_length_of_unseen_words_matter(spark):
+    draw = random.Random(6)
+    sentence = lambda: " ".join(f"{a} {b}" for a, b in (draw.choice([("red", "fox"), ("blue", "sky"), ("old", "man"), ("big", "dog")]) for _ in range(30)))
+    learned = [(n, sentence()) for n in range(40)]
+    text = sentence()
+    mixed = text.split()
+    draw.shuffle(mixed)
+    asked = [(100, text), (101, " ".join(mixed)), (102, "q" * 40), (103, "q" * 400), (104, "q" * 4000)]
+    found = table(language_model.score_texts(spark.createDataFrame(learned + asked, "doc_id long, text string"), F.col("doc_id") < 100))
+    scores = [found[i]["score"] for i in range(100, 105)]
+    assert scores[1] < scores[0] - 5 and scores[4] < 5 * scores[3] < 25 * scores[2] < 0
+    assert scores[0] > found[100]["base_score"]
+
+
 def test_language_is_learned_beyond_a_long_header(spark):
     # Made-up texts in two made-up languages; all open with the same long header.
     draw = random.Random(4)
