@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketlake.operators import build, compare, constraints, documents, maintenance, merge
-from wicketlake.plans import dashboard, finals, innings, margins, phases, players, seasons, teams, venues, views
+from wicketlake.operators import backfill, build, compare, constraints, documents, duplicates, history, maintenance, merge
+from wicketlake.plans import dashboard, finals, innings, margins, phases, players, ratings, seasons, teams, venues, views
 from wicketlake.sources import landing, rawstore, refresh, warehouse
 from wicketlake.sources.tables import new_run_folder, read_table, table_path, work_root, written
 from wicketlake.streaming import files as stream_files
@@ -80,6 +80,10 @@ def champion_league_positions(spark, folder):
     return finals.champion_league_positions(_matches(spark, folder))
 
 
+def team_ratings(spark, folder):
+    return ratings.team_ratings(_matches(spark, folder))
+
+
 def league_table(spark, folder):
     return finals.league_table(_matches(spark, folder))
 
@@ -350,6 +354,33 @@ def correction_report(spark, folder):
     return compare.correction_report(documents.loadable_documents(raw), documents.loadable_documents(sent))
 
 
+def match_document_history(spark, folder):
+    """Every version of each document, kept as a table of its own."""
+    accepted = landing.accepted_files(landing.classify_files(_files(spark, folder)))
+    return written(history.document_history(_raw(spark, folder), accepted), "document-history")
+
+
+def drop_duplicate_matches(spark, folder):
+    """List the matches that the updated store holds under another id too, and write both tables without them."""
+    docs = documents.loadable_documents(_ingest(spark, folder).store.select("match_id", "doc"))
+    m, d = written(build.build_matches(docs), "store-matches"), written(build.build_deliveries(docs), "store-balls")
+    dropped = written(duplicates.duplicate_matches(m, d), "duplicate-matches")
+    kept = [df.join(dropped.select("match_id"), "match_id", "left_anti") for df in (m, d)]
+    warehouse.seed_warehouse(spark, new_run_folder(spark, "distinct-matches"), *kept)
+    return dropped
+
+
+def backfill_raw_store(spark, folder):
+    """Add a document for every exported match that the store lacks, and report the store with its balls."""
+    m, d = _matches(spark, folder), _deliveries(spark, folder)
+    root = new_run_folder(spark, "raw_store")
+    d.join(m.select("match_id"), "match_id", "left_anti").write.parquet(f"{root}/set_aside/deliveries")
+    store = rawstore.add_missing_documents(spark, backfill.export_documents(m, d), root, _raw(spark, folder))
+    flat = build.flatten_deliveries(documents.loadable_documents(store.select("match_id", "doc")))
+    balls = flat.groupBy("match_id").agg(F.count(F.lit(1)).alias("delivery_rows"))
+    return store.join(balls, "match_id", "left").select("match_id", "source_file", "doc", F.coalesce("delivery_rows", F.lit(0)).alias("delivery_rows"))
+
+
 def merge_export_into_warehouse(spark, folder):
     """Merge the flat export into the store's tables, write both, and report every match with its balls."""
     docs = documents.loadable_documents(_raw(spark, folder))
