@@ -303,6 +303,9 @@ def test_notices_of_related_licenses(spark):
         "Licensed under the GNU General Public License.": None,
         "Licensed under the GNU Lesser General Public License, version 3.": None,
         "Licensed under CC BY-NC-SA 4.0": None,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": None,
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "gpl-2.0",
+        "It is free software: you can redistribute it under the terms of your choice.": None,
         "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": None,
     }
     found = table(licenses.license_scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))

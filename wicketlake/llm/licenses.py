@@ -25,15 +25,34 @@ NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-3-clause",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-2.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2.0",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation": "agpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can obtain one at": "mpl-2.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "bsl-1.0",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or distribute this software": "unlicense",
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work": "cc0-1.0",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4.0",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4.0",
 }
-# Word pairs that tell a notice from those of related licenses: other versions,
-# the lesser GPL, or terms with a further condition.
+# By label, the word pairs that tell its notices from those of related licenses: other
+# versions, the lesser and the Affero GPL, or terms with a further condition.
 DECISIVE = {
-    "licensed under the gnu general public license version 3": ("gnu general", "version 3"),
-    "licensed under the gnu general public license version 2": ("gnu general", "version 2"),
-    "licensed under cc by nc 4 0": ("by nc", "nc 4"),
-    "licensed under cc by sa 4 0": ("by sa", "sa 4"),
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("this software",),
+    "gpl-3.0": ("gnu general", "version 3"),
+    "gpl-2.0": ("gnu general", "version 2"),
+    "lgpl": ("gnu lesser",),
+    "agpl": ("gnu affero",),
+    "cc-by-4.0": ("attribution 4",),
+    "cc-by-nc-4.0": ("by nc", "nc 4", "attribution noncommercial", "noncommercial 4"),
+    "cc-by-sa-4.0": ("by sa", "sa 4", "attribution sharealike"),
+    "mit": ("this software",),
+    "bsl-1.0": ("or organization",),
 }
 # The mark that closes every text; its hit carries the number of words.
 END = "\n"
@@ -49,7 +68,7 @@ def templates(spark: SparkSession) -> DataFrame:
         for text, label in texts.items():
             words = text.split()
             pairs = list(zip(words, words[1:]))
-            decisive = sum(1 << i for i, pair in enumerate(pairs) if " ".join(pair) in DECISIVE.get(text, ()))
+            decisive = sum(1 << i for i, pair in enumerate(pairs) if " ".join(pair) in DECISIVE.get(label, ()))
             rows += [(text, label, exact, len(pairs), decisive, i, *pair) for i, pair in enumerate(pairs)]
     fields = "template string, label string, exact boolean, pairs int, decisive int, at int, first string, second string"
     return spark.createDataFrame(rows, fields)
@@ -89,7 +108,7 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     diagonals = hits.groupBy("row", "doc_id", "template", "label", "exact", "pairs", "decisive", (F.col("position") - F.col("at")).alias("start")).agg(
         F.count(F.lit(1)).alias("votes"),
-        F.expr("bit_or(shiftleft(1, at))").alias("seen"),
+        F.expr("bit_or(shiftleft(1L, at))").alias("seen"),
     )
     near = "partition by row, template order by start range between {} and {}"
     merged = diagonals.withColumn("around", F.expr(f"bit_or(seen) over ({near.format('2 preceding', '2 following')})"))
