@@ -108,6 +108,19 @@ def test_repeated_passages(docs, texts):
         assert tuple(found[i]) == (i, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
 
 
+def test_repeated_passages_of_rows_without_a_name_of_their_own(spark):
+    """Ids that are missing or repeated: a passage goes from all rows but the first that holds it."""
+    draw = random.Random(9)
+    prose = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
+    passage, alone = prose(30), prose(60)
+    rows = [(4, f"{prose(5)} {passage}"), (4, prose(500)), (4, f"{passage} {prose(9)}"), (None, alone), (None, f"{passage} {prose(40)}"), (None, alone), (1, prose(25))]
+    found = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted(((r["doc_id"], r["n_words"], r["n_removed"]) for r in found), key=str)
+    first = {(4, 35, 0), (4, 39, 0)} & set(removed)
+    assert len(first) == 1 and len(removed) == 7
+    assert set(removed) - first == {(1, 25, 0), (4, 500, 0), (None, 60, 0), (None, 70, 30)} | ({(4, 35, 30), (4, 39, 30)} - {(*f[:2], 30) for f in first})
+
+
 def test_windows_that_share_half_a_hash_differ():
     runs = np.array([(1, 0, 1), (2, 0, 1), (3, 0, 1)], substring_dedup.RUN)
     hashes = np.array([7 << 32 | 1, 7 << 32 | 2, 7 << 32 | 1], np.uint64)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketlake.llm.shared import text_bytes
+from wicketlake.operators.ids import dense_offsets
+from wicketlake.sources.tables import work_root
 
 # A passage repeats if this many consecutive words do.
 WINDOW = 20
@@ -169,7 +171,7 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -
     """id, start, length: stretches of windows whose words also start earlier."""
     total = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
     blocks = total // BYTES_PER_BLOCK + 1
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)), F.col(text).cast("binary"))
+    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
     # One block holds everything, so there is nothing to spread.
     crowded = crowded_anchors(rows, total, crowd) if blocks > 1 else np.zeros(0, np.uint64)
 
@@ -198,6 +200,22 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -
     return packed.groupBy("block").applyInPandas(look_up, "id long, start int, length int")
 
 
+def placed(rows: DataFrame) -> DataFrame:
+    """``rows(doc_id, text)`` with ``place``, a number in the order of the documents that no other text has.
+
+    The ids themselves serve where they are all there and all different.
+    Otherwise texts are numbered by id, null last, and then by a hash.
+    """
+    total, different = rows.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if total == different:
+        return rows.withColumn("place", F.col("doc_id"))
+    work_root(rows.sparkSession)  # the numbers are checkpointed there
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    names = rows.select(name.alias("name")).distinct().withColumn("n", F.lit(1))
+    places = dense_offsets(names, "name", "n", int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("name", name).join(places, "name").select("doc_id", "text", F.col("offset").alias("place"))
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, spans, kept_text.
 
@@ -211,11 +229,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     a hash that equal windows share; those under an anchor that very many have
     meet in the block of their own hash. Windows are compared by 64 bits of
     hash over all their words. Null texts have no words; a null id counts as
-    the largest; rows that repeat an id and text share the result of one.
+    the largest; rows that share an id but not the text come in the order of a
+    hash; rows that repeat both share the result of one.
     """
-    runs = repeated_runs(docs, doc_id, text).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    joined = rows.join(runs, F.coalesce("doc_id", F.lit(2**63 - 1)) == F.col("id"), "left").select("doc_id", "text", "runs.start", "runs.length")
+    rows = placed(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")))
+    runs = repeated_runs(rows, "place", "text").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    joined = rows.join(runs, F.col("place") == F.col("id"), "left").select("doc_id", "text", "runs.start", "runs.length")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
