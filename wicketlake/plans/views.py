@@ -88,7 +88,7 @@ def publish_kpi_views(spark: SparkSession, m: DataFrame, d: DataFrame, root: str
     """
     folder = VersionedFolder(spark, root)
     version = folder.next_version()
-    with ThreadPoolExecutor(8) as pool:  # the tables are small, so their jobs run side by side
+    with ThreadPoolExecutor(3) as pool:  # the tables are small, so a few jobs run side by side
         list(pool.map(lambda kpi: folder.write(version, f"vw_{kpi[0]}", kpi[1]), kpi_results(m, d).items()))
     folder.commit(version)
     return load_counts([(name, spark.table(name)) for name in open_views(spark, root)]).withColumnRenamed("table_name", "view_name")
