@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketlake.llm.shared import written
-from wicketlake.sources.tables import new_run_folder
+from wicketlake.sources.tables import new_run_folder, written
 
 MAX_DEPTH = 12
 LARGEST = 2**63 - 1

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketlake.llm.shared import WORD, written
+from wicketlake.llm.shared import WORD
+from wicketlake.sources.tables import written
 
 WEIGHTS = (5, 2, 1)
 SLICES = 4096
