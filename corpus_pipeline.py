@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.llm import bpe, exact_dedup, language, mixing, simhash
-from wicketlake.llm.shared import written
-from wicketlake.sources.tables import read_table
+from wicketlake.sources.tables import read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
