@@ -126,9 +126,10 @@ def measured(docs: DataFrame, doc_id: str, text: str, extra: list[str] = []) ->
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", quality: str = "quality", most: int = 20_000) -> AdditiveModel:
     """Train on at most about ``most`` labelled documents in ``learn``, picked by a hash of the id.
 
-    Without any, the model gives every text the score 0.5.
+    Of several labels for one id the highest counts. Rows that repeat an id
+    are each learned from. Without any label the model gives every text the score 0.5.
     """
-    known = labels.where(learn & F.col(quality).isNotNull()).select(F.col(doc_id), F.col(quality).cast("double").alias("label")).dropDuplicates([doc_id])
+    known = labels.where(learn & F.col(quality).isNotNull()).groupBy(doc_id).agg(F.max(F.col(quality).cast("double")).alias("label"))
     step = max(1, known.count() // most)
     some = known.where(F.pmod(F.xxhash64(doc_id), F.lit(step)) == 0).limit(2 * most)
     # At most 2 * most short rows, so they can be sent to every task.
