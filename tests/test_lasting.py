@@ -201,3 +201,13 @@ def test_command_over_a_real_folder(spark, scratch_dir, capsys):
     main([folder, root])
     assert "deliveries" in capsys.readouterr().out
     assert counts(refresh.LastingWarehouse(spark, root).tables()) == (1, 2)
+
+
+def test_empty_files_are_found_by_name(spark, scratch_dir):
+    names = {"1.json": "{}", "2.json": "", "a b+c%20é.json": "", "d e+f%.json": "{}", "3.txt": "", "4.JSON": ""}
+    for name, body in names.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as out:
+            out.write(body)
+    found = landing.read_landing_folder(spark, scratch_dir)
+    assert {(r["path"], r["body"], r["size_bytes"]) for r in found.collect()} == {(n, b, len(b)) for n, b in names.items() if n.endswith(".json")}
+    assert found.where("modified_at is null").count() == 0
