@@ -108,6 +108,28 @@ def test_repeated_passages(docs, texts):
         assert tuple(found[i]) == (i, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
 
 
+def test_factors_are_copies_of_earlier_text(docs, texts):
+    own = {i: words(t) for i, t in texts}
+    found = table(substring_dedup.without_repeats(docs))
+    assert sum(len(r["factors"]) for r in found.values()) > 30
+    for i, row in found.items():
+        end = 0
+        for f in row["factors"]:
+            length = f["end"] - f["start"]
+            assert length > 0 and f["start"] >= end and (f["source"], f["source_start"]) < (i, f["start"])
+            assert own[i][f["start"] : f["end"]] == own[f["source"]][f["source_start"] : f["source_start"] + length]
+            end = f["end"]
+    # One repeated word is one copy of itself.
+    line = next(i for i, t in texts if t == "word " * 300)
+    assert [tuple(f) for f in found[line]["factors"]] == [(1, 300, line, 0)]
+
+
+def test_a_passage_across_the_end_of_a_factor_is_found():
+    """Windows 0 to 5 stand in one text, and 6 to 8 in another; the second passage begins inside the first factor."""
+    found = np.array([(9, 6, 3, 2, 40), (9, 3, 3, 1, 13), (9, 0, 3, 1, 10), (9, 50, 1, 4, 0)], substring_dedup.COPY)
+    assert substring_dedup.factors(found) == [(0, 25, 1, 10), (25, 28, 2, 59), (50, 70, 4, 0)]
+
+
 def test_repeated_passages_of_rows_without_a_name_of_their_own(spark):
     """Ids that are missing or repeated: a passage goes from all rows but the first that holds it."""
     draw = random.Random(9)
@@ -122,15 +144,14 @@ def test_repeated_passages_of_rows_without_a_name_of_their_own(spark):
 
 
 def test_windows_that_share_half_a_hash_differ():
-    runs = np.array([(1, 0, 1), (2, 0, 1), (3, 0, 1)], substring_dedup.RUN)
     hashes = np.array([7 << 32 | 1, 7 << 32 | 2, 7 << 32 | 1], np.uint64)
-    assert substring_dedup.repeated(runs, hashes).tolist() == [False, False, True]
+    assert substring_dedup.earlier(np.array([1, 2, 3]), np.zeros(3, int), hashes).tolist() == [0, 1, 0]
 
 
 def test_packed_windows_keep_whole_hashes():
     own = [str(n).encode() for n in range(40)]
     digests = b"".join(xxhash.xxh64_digest(w, 7) for w in own)
-    sent = b"".join(hashes for _, _, hashes in substring_dedup._packed([1], [40], [digests], 1, np.zeros(0, np.uint64)))
+    sent = b"".join(hashes for _, _, hashes, _ in substring_dedup._packed([1], [40], [digests], 1, np.zeros(0, np.uint64)))
     assert sorted(np.frombuffer(sent, "<u8")) == sorted(substring_dedup.window_hashes(np.frombuffer(digests, "<u8"))[0])
 
 
@@ -147,19 +168,20 @@ def test_windows_of_a_crowded_anchor_are_spread():
 
     def sent(crowded):
         windows, known = Counter(), set()
-        for block, runs, hashes in substring_dedup._packed(list(range(len(bodies))), [32] * len(bodies), digests, 20, crowded):
+        for block, _, hashes, copies in substring_dedup._packed(list(range(len(bodies))), [32] * len(bodies), digests, 20, crowded):
             windows[block] += len(hashes) // 8
-            known |= {(doc, start + n) for doc, start, length in np.frombuffer(runs, substring_dedup.RUN).tolist() for n in range(-length)}
+            for doc, start, length, source, at in np.frombuffer(copies, substring_dedup.COPY).tolist():
+                known |= {(doc, start + n, source, at + n) for n in range(length)}
         return max(windows.values()) / sum(windows.values()), sum(windows.values()), known
 
     together, spread = sent(np.zeros(0, np.uint64)), sent(anchors[counts > 1000])
     assert spread[0] < 0.08 < together[0] and spread[1:] == together[1:]
-    assert spread[2] == {(doc, start) for doc in range(2000, 2050) for start in range(13)}
+    assert spread[2] == {(doc, start, doc - 2000, start) for doc in range(2000, 2050) for start in range(13)}
 
 
 def test_spread_windows_find_the_same_repeats(docs):
     several = docs.unionAll(docs.selectExpr("doc_id + 1000", "repeat(text || ' ', 20)", *docs.columns[2:]))
-    runs = lambda crowd: {(r["id"], r["start"] + n) for r in substring_dedup.repeated_runs(several, "doc_id", "text", crowd).collect() for n in range(r["length"])}
+    runs = lambda crowd: {(r["doc"], r["start"] + n) for r in substring_dedup.repeated_windows(several, "doc_id", "text", crowd).collect() for n in range(r["length"])}
     found = runs(10**9)
     assert len(found) > 100_000 and runs(2) == found
 

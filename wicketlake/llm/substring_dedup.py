@@ -1,7 +1,8 @@
-"""Repeated passages found by looking up each window of words among those of all texts."""
+"""Repeated passages, found by parsing each text into copies of earlier text."""
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -28,6 +29,8 @@ CROWD = 100_000
 SAMPLE_BYTES = 16 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
+# Windows of a text that also stand, in the same order, from ``source_start`` on in an earlier one.
+COPY = np.dtype([*RUN.descr, ("source", "<i8"), ("source_start", "<i4")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,27 +52,79 @@ def window_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twenty, np.minimum(least[:-5], least[5:])
 
 
-def repeated(runs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """True for each window whose words also start earlier. Runs must be in order of doc and start."""
+def earlier(doc: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each window, the index of an earlier one with the same words, or its own if there is none.
+
+    Windows must be in order of doc and ``at``. The window before with the same words serves if it
+    is in the same text, so that a text of one repeated line is one copy of itself; else the first.
+    """
     order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    new = np.r_[True, ranked[1:] != ranked[:-1]][: len(ranked)]
-    first = order[np.maximum.accumulate(np.where(new, np.arange(len(ranked)), 0))]
-    doc = np.repeat(runs["doc"], runs["length"])
-    at = np.repeat(runs["start"] - np.r_[0, np.cumsum(runs["length"])[:-1]][: len(runs)], runs["length"]) + np.arange(len(hashes))
-    out = np.empty(len(hashes), bool)
+    ranked, rank = hashes[order], np.arange(len(order))
+    new = np.r_[True, ranked[1:] != ranked[:-1]][: len(order)]
+    first = order[np.maximum.accumulate(np.where(new, rank, 0))]
+    before = np.r_[order[:1], order[:-1]]
+    near = ~new & (doc[before] == doc[order]) & (at[before] < at[order])
+    source = np.where(near, before, first)
     # Rows that repeat an id stand at the same place, so neither is earlier.
-    out[order] = (doc[order] != doc[first]) | (at[order] != at[first])
+    real = (doc[source] < doc[order]) | ((doc[source] == doc[order]) & (at[source] < at[order]))
+    out = np.empty_like(order)
+    out[order] = np.where(real, source, order)
+    return out
+
+
+def copies(doc: np.ndarray, at: np.ndarray, source: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The chosen ``windows`` joined where they follow one another both in their text and in the earlier one."""
+    found = np.empty(len(windows), COPY)
+    found["doc"], found["start"], found["length"] = doc[windows], at[windows], 1
+    found["source"], found["source_start"] = doc[source[windows]], at[source[windows]]
+    return _chained(found)
+
+
+def _chained(found: np.ndarray) -> np.ndarray:
+    """Copies in order of doc and start, with those that continue the one before joined to it."""
+    last, this = found[:-1], found[1:]
+    follows = (this["doc"] == last["doc"]) & (this["start"] == last["start"] + last["length"])
+    follows &= (this["source"] == last["source"]) & (this["source_start"] == last["source_start"] + last["length"])
+    begins = np.flatnonzero(np.r_[True, ~follows][: len(found)])
+    out = found[begins]
+    if len(found):
+        out["length"] = np.add.reduceat(found["length"], begins)
     return out
 
 
+def factors(found: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The greedy parse of one text into copies of earlier text: start, end, source, source_start in words.
+
+    From the first word not parsed yet, the copy that reaches farthest is the
+    next factor; words that no copy holds are left out. A copy counts even if it
+    began before that word, so passages across the end of a factor are found,
+    and a factor may be shorter than a window.
+    """
+    found = found[np.lexsort((found["length"], found["start"]))]
+    ends = found["start"] + found["length"]
+    found = _chained(found[ends > np.r_[-1, np.maximum.accumulate(ends)[:-1]][: len(found)]])
+    starts, ends = found["start"].tolist(), (found["start"] + found["length"] + WINDOW - 1).tolist()
+    sources, origins = found["source"].tolist(), found["source_start"].tolist()
+    out, at = [], 0
+    while True:
+        # Copies that start later also end later.
+        i = bisect_right(starts, at) - 1
+        if i >= 0 and ends[i] > at:
+            out.append((at, ends[i], sources[i], origins[i] + at - starts[i]))
+            at = ends[i]
+        elif i + 1 < len(starts):
+            at = starts[i + 1]
+        else:
+            return out
+
+
 def _in_order(runs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs by doc and start, their hashes, and where each run stood."""
+    """Doc, place and hash of every window of the runs, in order of doc and place."""
     order = np.lexsort((runs["start"], runs["doc"]))
     begins = np.cumsum(runs["length"]) - runs["length"]
-    lengths = runs["length"][order]
-    index = np.repeat(begins[order] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    return runs[order], hashes[index], order
+    runs, lengths = runs[order], runs["length"][order]
+    offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(runs["doc"], lengths), np.repeat(runs["start"], lengths) + offset, hashes[np.repeat(begins[order], lengths) + offset]
 
 
 def _windows(counts: list[int], digests: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,50 +140,43 @@ def _windows(counts: list[int], digests: list[bytes]) -> tuple[np.ndarray, np.nd
     return hashes[inside], anchors[inside], text, np.flatnonzero(inside) - (ends - counts)[text]
 
 
-def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: int, crowded: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """(block, runs, hashes) for some texts; runs known to repeat an earlier one here go without hashes.
+def _packed(docs: list[int], counts: list[int], digests: list[bytes], blocks: int, crowded: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """(block, runs, hashes, copies) for some texts; what is known to copy an earlier text here goes without hashes.
 
-    A run goes to the block of its anchor. Under the anchors in ``crowded``,
-    each window goes to the block of its own hash instead.
+    A run of windows goes to the block of its anchor. Under the anchors in
+    ``crowded``, each window goes to the block of its own hash instead.
     """
+    by_doc = sorted(range(len(docs)), key=docs.__getitem__)
+    docs, counts, digests = ([values[i] for i in by_doc] for values in (docs, counts, digests))
     hashes, anchors, text, start = _windows(counts, digests)
     if not len(hashes):
         return
-    begins = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])
+    doc = np.array(docs)[text]
+    source = earlier(doc, start, hashes)
+    again = source != np.arange(len(source))
+    new = np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]
+    begins, run = np.flatnonzero(new), np.cumsum(new) - 1
+    spread = np.isin(anchors[begins], crowded)[run]
+    known = np.where(spread, again, np.logical_and.reduceat(again, begins)[run])
+    found = copies(doc, start, source, np.flatnonzero(known))
+    place = (found["doc"].astype(np.uint64) * ODD >> np.uint64(20)) % np.uint64(blocks)
+    order = np.argsort(place, kind="stable")
+    found, place = found[order], place[order]
+
+    sent = np.flatnonzero(~known)
+    run, block = run[sent], (np.where(spread, hashes, anchors)[sent] >> np.uint64(20)) % np.uint64(blocks)
+    cut = (run[1:] != run[:-1]) | (sent[1:] != sent[:-1] + 1) | (block[1:] != block[:-1])
+    begins = np.flatnonzero(np.r_[True, cut][: len(sent)])
     runs = np.empty(len(begins), RUN)
-    runs["doc"] = np.array(docs)[text[begins]]
-    runs["start"] = start[begins]
-    runs["length"] = np.diff(np.r_[begins, len(hashes)])
-    runs, hashes, order = _in_order(runs, hashes)
-    anchors = anchors[begins][order]
-    again = repeated(runs, hashes)
-    first = np.cumsum(runs["length"]) - runs["length"]
-    known = np.logical_and.reduceat(again, first)
-    block = np.where(known, runs["doc"].astype(np.uint64) * ODD, anchors)
-    spread = np.isin(anchors, crowded)
-    # Back to single windows, so that runs under crowded anchors can be cut.
-    run = np.repeat(np.arange(len(runs)), runs["length"])
-    known, block = known[run], block[run]
-    if spread.any():
-        alone = np.flatnonzero(spread[run])
-        known[alone] = again[alone]
-        block[alone] = np.where(again[alone], runs["doc"][run[alone]].astype(np.uint64) * ODD, hashes[alone])
-    block = (block >> np.uint64(20)) % np.uint64(blocks)
-    begins = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (known[1:] != known[:-1]) | (block[1:] != block[:-1])])
-    hashes = hashes[~known][np.argsort(block[~known], kind="stable")]
-    run, known, block = run[begins], known[begins], block[begins]
-    lengths = np.diff(np.r_[begins, len(again)])
-    runs = runs[run]
-    runs["start"] += (begins - first[run]).astype(np.int32)
-    runs["length"] = np.where(known, -lengths, lengths)
+    runs["doc"], runs["start"], runs["length"] = doc[sent[begins]], start[sent[begins]], np.diff(np.r_[begins, len(sent)])
+    order = np.argsort(block[begins], kind="stable")
+    runs, run_block = runs[order], block[begins][order]
     order = np.argsort(block, kind="stable")
-    runs, block = runs[order], block[order]
-    cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-    used = 0
-    for a, b in zip(cuts, np.r_[cuts[1:], len(runs)]):
-        n = int(np.maximum(runs["length"][a:b], 0).sum())
-        yield int(block[a]), runs[a:b].tobytes(), hashes[used : used + n].tobytes()
-        used += n
+    hashes, block = hashes[sent[order]], block[order]
+    every = np.union1d(block, place)
+    edges = [np.r_[np.searchsorted(of, every), len(of)] for of in (run_block, block, place)]
+    for i, one in enumerate(every.tolist()):
+        yield one, *(part[at[i] : at[i + 1]].tobytes() for part, at in zip((runs, hashes, found), edges))
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -167,8 +215,8 @@ def crowded_anchors(rows: DataFrame, size: int, crowd: int) -> np.ndarray:
     return found["anchor"].to_numpy(np.int64).view(np.uint64)
 
 
-def repeated_runs(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -> DataFrame:
-    """id, start, length: stretches of windows whose words also start earlier."""
+def repeated_windows(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -> DataFrame:
+    """doc, start, length, source, source_start: stretches of windows that also stand in an earlier text, and where."""
     total = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long"))).first()[0] or 0
     blocks = total // BYTES_PER_BLOCK + 1
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
@@ -177,27 +225,18 @@ def repeated_runs(docs: DataFrame, doc_id: str, text: str, crowd: int = CROWD) -
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _word_hashes(batches):
-            for block, runs, hashes in _packed(*texts, blocks, crowded):
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "runs": [runs], "hashes": [hashes]})
+            for block, runs, hashes, known in _packed(*texts, blocks, crowded):
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "runs": [runs], "hashes": [hashes], "known": [known]})
 
     def look_up(part: pd.DataFrame) -> pd.DataFrame:
-        runs = np.frombuffer(b"".join(part["runs"]), RUN)
-        hashes = np.frombuffer(b"".join(part["hashes"]), "<u8")
-        known = runs[runs["length"] < 0]
-        runs, hashes, _ = _in_order(runs[runs["length"] > 0], hashes)
-        again = repeated(runs, hashes) if len(runs) else np.zeros(0, bool)
-        run = np.repeat(np.arange(len(runs)), runs["length"])
-        offset = np.arange(len(again)) - np.repeat(np.cumsum(runs["length"]) - runs["length"], runs["length"])
-        begins = np.flatnonzero(again & ~np.r_[False, again[:-1] & (run[1:] == run[:-1])][: len(again)])
-        ends = np.flatnonzero(again & ~np.r_[again[1:] & (run[1:] == run[:-1]), False][-len(again) :]) if len(again) else begins
-        return pd.DataFrame({
-            "id": np.r_[known["doc"], runs["doc"][run[begins]]],
-            "start": np.r_[known["start"], runs["start"][run[begins]] + offset[begins]].astype(np.int32),
-            "length": np.r_[-known["length"], ends - begins + 1].astype(np.int32),
-        })
-
-    packed = rows.mapInArrow(index, "block long, runs binary, hashes binary")
-    return packed.groupBy("block").applyInPandas(look_up, "id long, start int, length int")
+        doc, at, hashes = _in_order(np.frombuffer(b"".join(part["runs"]), RUN), np.frombuffer(b"".join(part["hashes"]), "<u8"))
+        source = earlier(doc, at, hashes)
+        found = copies(doc, at, source, np.flatnonzero(source != np.arange(len(source))))
+        both = np.concatenate([np.frombuffer(b"".join(part["known"]), COPY), found])
+        return pd.DataFrame({name: both[name] for name in COPY.names})
+
+    packed = rows.mapInArrow(index, "block long, runs binary, hashes binary, known binary")
+    return packed.groupBy("block").applyInPandas(look_up, "doc long, start int, length int, source long, source_start int")
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -217,44 +256,54 @@ def placed(rows: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed, spans, kept_text.
+    """One row per document: doc_id, n_words, n_removed, factors, kept_text.
 
     A word goes if it lies in a window of 20 consecutive words that also
     starts earlier: in a document with a smaller id, or before in the same
-    one. Windows are judged on the input. ``spans`` lists the removed
-    stretches as start and end word; ``kept_text`` joins the rest by blanks.
+    one. Windows are judged on the input. ``kept_text`` joins the rest by blanks.
+
+    Each text is parsed into ``factors``, copies of earlier text: start and end
+    word, and the source with the word where the copy begins in it. The source
+    is an id, or the number from ``placed`` if ids are missing or repeated.
 
-    Each window is looked up by hash among the windows of all texts, and
-    neighbouring repeats are joined. Windows meet in the block of their anchor,
-    a hash that equal windows share; those under an anchor that very many have
-    meet in the block of their own hash. Windows are compared by 64 bits of
+    The index of earlier text lies in blocks. Windows meet in the block of their
+    anchor, a hash that equal windows share; those under an anchor that very many
+    have meet in the block of their own hash. Windows are compared by 64 bits of
     hash over all their words. Null texts have no words; a null id counts as
     the largest; rows that share an id but not the text come in the order of a
     hash; rows that repeat both share the result of one.
     """
     rows = placed(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")))
-    runs = repeated_runs(rows, "place", "text").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    joined = rows.join(runs, F.col("place") == F.col("id"), "left").select("doc_id", "text", "runs.start", "runs.length")
+    fields = COPY.names[1:]
+    found = repeated_windows(rows, "place", "text").groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("found"))
+    joined = rows.join(found, F.col("place") == F.col("doc"), "left").select("doc_id", "text", "found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for one, body, start, length in zip(batch.column(0), text_bytes(batch.column(1)), batch.column(2), batch.column(3)):
-                words = body.split()
-                covered = np.zeros(len(words) + 1, np.int64)
-                if start.is_valid:
-                    begins = start.values.to_numpy()
-                    np.add.at(covered, begins, 1)
-                    np.add.at(covered, begins + length.values.to_numpy() + WINDOW - 1, -1)
-                gone = np.cumsum(covered)[:-1] > 0
-                edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8))).reshape(-1, 2).tolist()
-                ends = [0, *chain.from_iterable(edges), len(words)]
+            for one, body, known in zip(batch.column(0), text_bytes(batch.column(1)), batch.column(2)):
+                words, parsed = body.split(), []
+                if known.is_valid:
+                    found = np.zeros(len(known.values), COPY)
+                    for name in fields:
+                        found[name] = known.values.field(name).to_numpy()
+                    parsed = factors(found)
+                ends = [0, *chain.from_iterable(factor[:2] for factor in parsed), len(words)]
                 kept = chain.from_iterable(words[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                out.append({"doc_id": one.as_py(), "n_words": len(words), "n_removed": int(gone.sum()), "spans": edges, "kept_text": b" ".join(kept).decode()})
+                out.append({
+                    "doc_id": one.as_py(),
+                    "n_words": len(words),
+                    "n_removed": sum(end - start for start, end, *_ in parsed),
+                    "factors": [dict(zip(("start", "end", "source", "source_start"), factor)) for factor in parsed],
+                    "kept_text": b" ".join(kept).decode(),
+                })
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.list_(pa.int32()))), ("kept_text", pa.string())])
-    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, spans array<array<int>>, kept_text string")
+    factor = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("source", pa.int64()), ("source_start", pa.int32())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("factors", pa.list_(factor)), ("kept_text", pa.string())])
+    return joined.mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, factors array<struct<start int, end int, source long, source_start int>>, kept_text string"
+    )
 
 
 def repeat_digest(docs: DataFrame) -> DataFrame:
