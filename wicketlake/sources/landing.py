@@ -9,7 +9,7 @@ and a table of the same shape can stand in for one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketlake.functions.json_text import with_match_id
@@ -23,28 +23,34 @@ class NoMatchFilesError(RuntimeError):
     """The landing folder holds no ``.json`` file to ingest."""
 
 
+def _last_part(path: str) -> Column:
+    return F.regexp_extract(path, r"([^/]*)$", 1)
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.json`` files directly in ``folder`` as (path, body, size_bytes, modified_at).
 
     The glob is case-sensitive and does not descend into sub-folders.
-    Spark's file sources skip zero-byte files, so those are taken from the
-    folder listing (file metadata only, as Spark itself lists files) and
-    added with an empty body, to be read and rejected like any other.
+    Spark's file sources list zero-byte files but give no row for them, so
+    those are added with an empty body, to be read and rejected like any other.
     """
-    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.json")
+    folder = folder.rstrip("/")
+    files = spark.read.format("binaryFile").load(f"{folder}/*.json")
     read = files.select(
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("path"),
+        _last_part("path").alias("path"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    listed = hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    names = spark.createDataFrame([(listed,)], "uris string").select(F.explode(F.split("uris", "\n")).alias("uri"))
+    # The listing encodes names as URIs do, where a plus sign stands for itself.
+    names = names.select(F.url_decode(F.replace(_last_part("uri"), F.lit("+"), F.lit("%2B"))).alias("path"))
+    fs = hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     empty = [
-        (st.getPath().getName(), st.getModificationTime())
-        for st in (fs.listStatus(root) if fs.exists(root) else [])
-        if st.isFile() and st.getLen() == 0 and st.getPath().getName().endswith(".json")
+        (name, fs.getFileStatus(hadoop.fs.Path(f"{folder}/{name}")).getModificationTime())
+        for (name,) in names.join(read.select("path"), "path", "left_anti").collect()
     ]
     if not empty:
         return read
