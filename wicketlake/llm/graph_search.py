@@ -13,7 +13,8 @@ from wicketlake.sources.tables import written
 
 
 ROWS_PER_SHARD = 16_384
-QUERIES_AT_ONCE = 4096
+# Every block of queries gets a copy of every shard, so blocks are as large as shards.
+QUERIES_AT_ONCE = ROWS_PER_SHARD
 # Links of a vector in the bottom layer; the layers above have half as many.
 LINKS = 32
 # Vectors kept in view while looking for the place of a new vector, and for the answer to a query.
