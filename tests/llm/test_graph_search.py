@@ -49,6 +49,15 @@ def test_copies_ties_and_odd_rows(spark):
     assert found == exact(rows, 20, 20)
 
 
+def test_blocks_of_queries_find_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(600, 6)).tolist()
+    rows = graph_search.usable(spark.createDataFrame([(i, v, "s", "h") for i, v in enumerate(vectors)], SCHEMA))
+    index = graph_search.build_index(rows, rows_per_shard=250)
+    together = graph_search.search(index, rows.where("vec_id % 5 = 0")).collect()
+    monkeypatch.setattr(graph_search, "QUERIES_AT_ONCE", 30)
+    assert len(together) == 120 * 20 and sorted(graph_search.search(index, rows.where("vec_id % 5 = 0")).collect()) == sorted(together)
+
+
 @pytest.mark.parametrize("rows, expected", [([], 0), ([(0, [1.0])], 0), ([(0, [1.0]), (1, [2.0]), (20, [1.0, 1.0])], 1)])
 def test_few_rows(spark, rows, expected):
     table = spark.createDataFrame([(i, v, "s", "h") for i, v in rows], SCHEMA)
