@@ -86,6 +86,20 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_scores_of_large_vectors_are_exact(spark):
+    """Doubles hold whole numbers up to 2**53 only; these scores are larger, and some differ by less than they can tell."""
+    draw = random.Random(5)
+    rows = [(i, [draw.uniform(1e5, 2e5) for _ in range(20)]) for i in range(120)]
+    rows += [(200 + i, [*rows[7][1][:-1], rows[7][1][-1] + i / 1024]) for i in range(30)]
+    found = topk.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    expected = set()
+    for q in (i for i in whole if i % 100 == 0):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:10], 1)}
+    assert min(s for *_, s in expected) > 2**53 and {tuple(r) for r in found} == expected
+
+
 def test_repeated_and_few_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 3)
     monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 1)
