@@ -110,3 +110,14 @@ def test_ratings_of_made_up_extremes(spark):
     found = {r["team"]: r for r in ratings.team_ratings(spark.createDataFrame(games, MATCHES_DDL)).collect()}
     assert found.keys() == {"Ants", "Bees"} and found["Ants"]["strength"] > 1 > found["Bees"]["strength"] > 0
     assert ratings.team_ratings(spark.createDataFrame([], MATCHES_DDL)).count() == 0
+
+
+def test_ratings_of_thousands_of_teams(spark):
+    """Each winner has met one loser only, so all pairs are alike."""
+    row = spark.createDataFrame([match_row(1)], MATCHES_DDL).drop("match_id", "team1", "team2", "winner")
+    name = lambda side: F.concat(F.lit(side), "match_id")
+    pairs = spark.range(2600).withColumnRenamed("id", "match_id").select("match_id", name("a").alias("team1"), name("b").alias("team2"), name("a").alias("winner"))
+    found = ratings.team_ratings(pairs.crossJoin(row)).groupBy("wins", "matches").agg(F.count("team"), F.min("strength"), F.max("strength")).collect()
+    (_, _, losers, *low), (_, _, winners, *high) = sorted(found)
+    assert losers == winners == 2600 and low[0] == pytest.approx(low[1]) and high[0] == pytest.approx(high[1]) == pytest.approx(1 / low[0])
+    assert high[0] / (high[0] + low[0]) + 2 * high[0] / (high[0] + 1) == pytest.approx(2)
