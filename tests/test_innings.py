@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from wicketlake.functions.schemas import DELIVERIES_DDL, DELIVERY_COLUMNS
+from wicketlake.operators import balls
 from wicketlake.plans import innings, players
 
 NOT_BOWLERS = ("run out", "retired hurt", "obstructing the field")
@@ -161,3 +162,10 @@ def test_cards_of_whole_tables(spark, data_root, folder):
     d = spark.read.parquet(os.path.join(data_root, folder, "deliveries.parquet"))
     found = [rows(f(d)) for f in (innings.batting_scorecards, innings.bowling_scorecards, innings.partnerships, innings.batter_bowler_matchups)]
     assert found == plain_cards([r.asDict() for r in d.collect()])
+
+
+def test_tasks_follow_the_number_of_balls(spark, monkeypatch):
+    monkeypatch.setattr(balls, "BALLS_PER_TASK", 10)
+    rows = table(spark, [ball(n, 0, match_id=n % 40) for n in range(395)])
+    assert innings.balls_by_match(rows, "over").rdd.getNumPartitions() == 40
+    assert innings.balls_by_match(rows.limit(5), "over").rdd.getNumPartitions() == 1

@@ -18,6 +18,7 @@ from wicketlake.functions.measures import (
     ratio,
     runs_off_bat_and_bowler_extras,
 )
+from wicketlake.operators.balls import distinct_by_match
 
 # Legal balls of a full innings.
 INNINGS_BALLS = 120
@@ -32,7 +33,7 @@ def _total(column) -> F.Column:
 
 def balls_by_match(d: DataFrame, *columns: str) -> DataFrame:
     """match_id, delivery_id and ``columns`` of each delivery, once, with the balls of a match together."""
-    return d.select("match_id", "delivery_id", *columns).repartition("match_id").distinct()
+    return distinct_by_match(d.select("match_id", "delivery_id", *columns))
 
 
 def innings_progress(d: DataFrame) -> DataFrame:
