@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wicketlake.functions.cleaning import impute_city, normalize_team
 from wicketlake.functions.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
+from wicketlake.operators.balls import distinct_by_match
 from wicketlake.operators.maintenance import TEAM_COLUMNS, normalize_delivery_teams
+from wicketlake.sources.tables import written
 
 
 @dataclass
@@ -33,17 +35,19 @@ def merge_export(store_m: DataFrame, store_d: DataFrame, export_m: DataFrame, ex
 
     Repeated export rows are copies. The export's balls keep their order and
     get ids above the store's, so every ball id is unique. Balls whose match is
-    in neither table are set aside.
+    in neither table are set aside. The export's balls are dealt by match once,
+    told apart by where their match comes from, and written for both uses.
     """
     extra = clean_export_matches(export_m).join(store_m.select("match_id"), "match_id", "left_anti")
     matches = store_m.select(*MATCH_COLUMNS, F.lit("store").alias("source")).union(extra.select(*MATCH_COLUMNS, F.lit("export").alias("source")))
-    balls = normalize_delivery_teams(export_d.select(*DELIVERY_COLUMNS)).distinct()
+    balls = distinct_by_match(normalize_delivery_teams(export_d.select(*DELIVERY_COLUMNS)))
+    balls = written(balls.join(matches.select("match_id", "source").distinct(), "match_id", "left").where("source is null or source = 'export'"), "export-balls")
     above = store_d.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).scalar() - export_d.agg(F.min("delivery_id")).scalar() + 1
-    renumbered = balls.join(extra.select("match_id"), "match_id", "left_semi").withColumn("delivery_id", F.col("delivery_id") + above)
+    renumbered = balls.where("source is not null").withColumn("delivery_id", F.col("delivery_id") + above)
     return MergedTables(
         matches=matches,
         deliveries=store_d.select(*DELIVERY_COLUMNS).union(renumbered.select(*DELIVERY_COLUMNS)),
-        set_aside=balls.join(matches.select("match_id"), "match_id", "left_anti"),
+        set_aside=balls.where("source is null").select(*DELIVERY_COLUMNS),
     )
 
 
