@@ -411,6 +411,38 @@ def test_word_model_against_a_plain_version(spark, docs, texts):
         assert found[i]["score"] == pytest.approx(score, rel=1e-6)
 
 
+def test_pairs_of_uncommon_words_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
+    monkeypatch.setattr(language_model, "BYTES_PER_BLOCK", 150)
+    draw = random.Random(8)
+    kinds = [f"w{n}" for n in range(60)]
+    texts = [(n, " ".join(draw.choices(kinds, [1 / (k + 1) for k in range(60)], k=draw.randrange(40)))) for n in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    fit, models = language_model.fit, []
+    monkeypatch.setattr(language_model, "fit", lambda rows: models.append(fit(rows)) or models[0])
+    found = table(language_model.score_texts(docs, F.col("doc_id") < 90))
+    model = models[0]
+    alone = {r["word"].decode(): r["model"] for r in model.words.collect()}
+    classes, gain = {w.decode(): n for w, n in model.following.classes.items()}, model.following.gain
+    assert len(classes) == 4
+    tokens = {i: ["", *t.split(), ""] for i, t in texts}
+    outside = lambda pair: not classes.keys() >= set(pair)
+    pairs = Counter(p for i, own in tokens.items() if i < 90 for p in zip(own, own[1:]) if outside(p))
+    after = {u: [c for (first, _), c in pairs.items() if first == u] for u in alone}
+    rare = 1 - sum(10 ** alone[w] for w in classes)
+
+    def chance(u, v):
+        parent = 10 ** (alone[v] + float(gain[classes.get(u, -1), classes.get(v, -1)]))
+        if not outside((u, v)):
+            return parent
+        lead = rare * 10 ** float(gain[classes[u], -1]) if u in classes else 1
+        own = max(pairs[u, v] - language_model.DISCOUNT, 0) * lead
+        return (own + (language_model.STRENGTH + language_model.DISCOUNT * len(after[u])) * parent) / (sum(after[u]) + language_model.STRENGTH)
+
+    for i, own in tokens.items():
+        assert found[i]["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(own, own[1:])), rel=1e-5)
+
+
 def test_word_order_and_length_of_unseen_words_matter(spark):
     draw = random.Random(6)
     sentence = lambda: " ".join(f"{a} {b}" for a, b in (draw.choice([("red", "fox"), ("blue", "sky"), ("old", "man"), ("big", "dog")]) for _ in range(30)))
