@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -443,6 +444,34 @@ def test_pairs_of_uncommon_words_are_counted_exactly(spark, monkeypatch):
         assert found[i]["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(own, own[1:])), rel=1e-5)
 
 
+def test_sampling_word_pairs_holds_only_pairs_that_occur():
+    random, size = np.random.default_rng(4), 2049
+    counts = np.zeros((size, size), np.int64)
+    counts[random.integers(0, size, 100_000), random.integers(0, size, 100_000)] = random.integers(1, 50, 100_000)
+    base = random.dirichlet(np.ones(size))
+    tracemalloc.start()
+    gain = language_model.sample_following(counts, base)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 10.0**gain @ base == pytest.approx(np.ones(size), rel=1e-3)
+    # The result takes 17 MB; a number for every pair of words would take 34 MB more.
+    assert peak < 2 * gain.nbytes
+
+
+def test_words_are_counted_by_block(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "BYTES_AT_ONCE", 5000)
+    odd = [*texts, (900, "\x1f A\x0bb\x0c\u2003c\u00a0É  "), (901, "\t\r\n")]
+    rows = spark.createDataFrame([(i % 5, i % 7 != 2, (t or "").encode()) for i, t in odd], "block int, learn boolean, text binary")
+    counts, blocks = Counter(), defaultdict(set)
+    for i, t in odd:
+        own = [*(t or "").encode().lower().split(), b""]
+        counts.update(own if i % 7 != 2 else [])
+        for word in own:
+            blocks[word].add(i % 5)
+    found = {bytes(r["word"]): (r["c"], sorted(r["blocks"])) for r in language_model.count_words(rows.repartition(3)).collect()}
+    assert found == {word: (counts[word], sorted(own)) for word, own in blocks.items()}
+
+
 def test_word_order_and_length_of_unseen_words_matter(spark):
     draw = random.Random(6)
     sentence = lambda: " ".join(f"{a} {b}" for a, b in (draw.choice([("red", "fox"), ("blue", "sky"), ("old", "man"), ("big", "dog")]) for _ in range(30)))
